@@ -409,6 +409,67 @@ def _profile() -> str:
 
 TABLE_PROFILE_SQL = _profile()
 
+# ---------------------------------------------------------------- delta files
+
+_HEADER = (
+    "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,"
+    "sls_sales,sls_quantity,sls_price"
+)
+
+
+def _num_ok(i: int, t: str) -> str:
+    return f"(f[{i}] = '' OR (regexp_full_match(f[{i}], '-?[0-9]+') AND TRY_CAST(f[{i}] AS {t}) IS NOT NULL))"
+
+
+CLASSIFIED_LINES = f"""classified_lines AS (
+  SELECT file_name, line_no, line, f,
+    CASE WHEN len(f) <> 9 THEN 'field_count'
+         WHEN NOT ({' AND '.join([_num_ok(3, 'BIGINT')] + [_num_ok(i, 'INTEGER') for i in range(4, 10)])})
+           THEN 'bad_number'
+         WHEN length(f[1]) > 50 OR length(f[2]) > 50 THEN 'too_long' END AS reason
+  FROM (
+    SELECT file_name, line_no, line, string_split(t, ',') AS f
+    FROM (
+      SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
+      FROM sales_extract_lines)
+    WHERE t <> '' AND t <> '{_HEADER}'))"""
+
+ACCEPTED_LINES = """accepted_lines AS (
+  SELECT file_name, line_no,
+    nullif(f[1], '') AS sls_ord_num, nullif(f[2], '') AS sls_prd_key,
+    CAST(nullif(f[3], '') AS BIGINT) AS sls_cust_id,
+    CAST(nullif(f[4], '') AS INTEGER) AS sls_order_dt,
+    CAST(nullif(f[5], '') AS INTEGER) AS sls_ship_dt,
+    CAST(nullif(f[6], '') AS INTEGER) AS sls_due_dt,
+    CAST(nullif(f[7], '') AS INTEGER) AS sls_sales,
+    CAST(nullif(f[8], '') AS INTEGER) AS sls_quantity,
+    CAST(nullif(f[9], '') AS INTEGER) AS sls_price
+  FROM classified_lines WHERE reason IS NULL)"""
+
+INGEST_SALES_EXTRACTS_SQL = _with([CLASSIFIED_LINES, ACCEPTED_LINES], "SELECT * FROM accepted_lines")
+SALES_EXTRACT_REJECTS_SQL = _with(
+    [CLASSIFIED_LINES], "SELECT file_name, line_no, line, reason FROM classified_lines WHERE reason IS NOT NULL"
+)
+
+_DELTA_SALES = SILVER_SALES.replace("silver_sales AS (", "delta_sales AS (").replace(
+    "SELECT sls_ord_num,", "SELECT file_name, line_no, sls_ord_num,").replace(
+    "FROM crm_sales_details)", "FROM accepted_lines WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL)")
+
+INCREMENTAL_SALES_MERGE_SQL = _with([SILVER_SALES, CLASSIFIED_LINES, ACCEPTED_LINES, _DELTA_SALES], """
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY sls_ord_num, sls_prd_key
+      ORDER BY try_strptime(regexp_extract(file_name, '(\\d{8})', 1), '%Y%m%d') DESC NULLS LAST,
+               file_name DESC, line_no DESC) AS rn
+    FROM delta_sales)
+  WHERE rn = 1)
+SELECT * FROM silver_sales s
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.sls_ord_num = s.sls_ord_num AND l.sls_prd_key = s.sls_prd_key)
+UNION ALL
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+  sls_sales, sls_quantity, sls_price, dwh_create_date FROM latest""".replace("\n, latest", ", latest", 1))
+
 REFERENCE_SQL: dict[str, str] = {
     "silver_customers": SILVER_CUSTOMERS_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,
@@ -433,6 +494,9 @@ REFERENCE_SQL: dict[str, str] = {
     "bronze_audit_suite": BRONZE_AUDIT_SUITE_SQL,
     "silver_quality_suite": SILVER_QUALITY_SUITE_SQL,
     "table_profile": TABLE_PROFILE_SQL,
+    "ingest_sales_extracts": INGEST_SALES_EXTRACTS_SQL,
+    "sales_extract_rejects": SALES_EXTRACT_REJECTS_SQL,
+    "incremental_sales_merge": INCREMENTAL_SALES_MERGE_SQL,
     **BRONZE_CHECK_SQL,
     **{name: _with(SILVER, sql) for name, sql in SILVER_CHECK_SQL.items()},
 }
@@ -440,7 +504,7 @@ REFERENCE_SQL: dict[str, str] = {
 # Queries whose output carries the load timestamp.
 STAMPED = frozenset({
     "silver_customers", "silver_products", "silver_sales",
-    "silver_demographics", "silver_locations", "silver_categories",
+    "silver_demographics", "silver_locations", "silver_categories", "incremental_sales_merge",
 })
 
 

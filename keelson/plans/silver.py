@@ -75,10 +75,12 @@ def clean_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def clean_sales(raw: DataFrame, loaded_at: dt.datetime, keep=()) -> DataFrame:
     """Every sales line kept: integer dates parsed, amount and price repaired.  Both
-    repairs read the raw columns, so they are computed in one projection."""
+    repairs read the raw columns, so they are computed in one projection.  Columns
+    named in ``keep`` are passed through first."""
     return raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
