@@ -20,18 +20,19 @@ from keelson.functions.expressions import amount_mismatch, any_of, bad_int_date,
 @dataclass(frozen=True)
 class RowCheck:
     """A filter over one table: offending rows are those where ``predicate`` is true;
-    ``columns`` are the columns reported (all when empty); ``order`` sorts the report."""
+    ``columns`` are the columns reported (all when empty); ``order`` names the columns
+    that sort the report (ascending, NULLs first)."""
 
     predicate: Callable[[], Column]
     columns: tuple[str, ...] = ()
-    order: tuple[Column, ...] = ()
+    order: tuple[str, ...] = ()
 
     def apply(self, df: DataFrame) -> DataFrame:
         out = df.where(self.predicate())
         if self.columns:
             out = out.select(*self.columns)
         if self.order:
-            out = out.orderBy(*self.order)
+            out = out.orderBy(*[F.col(c).asc_nulls_first() for c in self.order])
         return out
 
 
@@ -101,11 +102,7 @@ def amount_check(amount: str, qty: str, price: str) -> RowCheck:
     return RowCheck(
         lambda: amount_mismatch(amount, qty, price),
         (amount, qty, price),
-        (
-            F.col(amount).asc_nulls_first(),
-            F.col(qty).asc_nulls_first(),
-            F.col(price).asc_nulls_first(),
-        ),
+        (amount, qty, price),
     )
 
 

@@ -2,7 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {
+    "bigint": LongType,
+    "int": IntegerType,
+    "string": StringType,
+    "date": DateType,
+    "timestamp_ntz": TimestampNTZType,
+}
 
 BRONZE_DDL = {
     "crm_cust_info": (
@@ -69,7 +85,12 @@ MAX_TEXT_LENGTH = 50
 
 
 def schema_of(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    """The all-nullable schema of a ``name type, ...`` column list (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name](), True))
+    return StructType(fields)
 
 
 def column_names(ddl: str) -> list[str]:
