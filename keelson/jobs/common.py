@@ -28,19 +28,7 @@ def silver_table(
     bronze_df: DataFrame, name: str, as_of: dt.date, loaded_at: dt.datetime
 ) -> DataFrame:
     """The silver table ``name`` computed from its bronze table."""
-    if name == "crm_cust_info":
-        return S.clean_customers(bronze_df, loaded_at)
-    if name == "crm_prd_info":
-        return S.clean_products(bronze_df, loaded_at)
-    if name == "crm_sales_details":
-        return S.clean_sales(bronze_df, loaded_at)
-    if name == "erp_cust_az12":
-        return S.clean_demographics(bronze_df, as_of, loaded_at)
-    if name == "erp_loc_a101":
-        return S.clean_locations(bronze_df, loaded_at)
-    if name == "erp_px_cat_g1v2":
-        return S.clean_categories(bronze_df, loaded_at)
-    raise KeyError(name)
+    return S.clean_table(name, bronze_df, as_of, loaded_at)
 
 
 def silver_tables(

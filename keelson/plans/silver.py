@@ -119,6 +119,23 @@ def clean_categories(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return raw.select("id", "cat", "subcat", "maintenance", load_stamp(loaded_at))
 
 
+def clean_table(name: str, bronze: DataFrame, as_of: dt.date, loaded_at: dt.datetime) -> DataFrame:
+    """The silver table of the bronze table ``name``."""
+    if name == "crm_cust_info":
+        return clean_customers(bronze, loaded_at)
+    if name == "crm_prd_info":
+        return clean_products(bronze, loaded_at)
+    if name == "crm_sales_details":
+        return clean_sales(bronze, loaded_at)
+    if name == "erp_cust_az12":
+        return clean_demographics(bronze, as_of, loaded_at)
+    if name == "erp_loc_a101":
+        return clean_locations(bronze, loaded_at)
+    if name == "erp_px_cat_g1v2":
+        return clean_categories(bronze, loaded_at)
+    raise KeyError(name)
+
+
 def product_history(raw: DataFrame, keys: DataFrame) -> DataFrame:
     """Version history of chosen raw product keys (exact text) with the end date the
     silver rule derives.  ``keys`` holds one column ``prd_key``.  The window is

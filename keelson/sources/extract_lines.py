@@ -22,12 +22,12 @@ _INTEGER = "^-?[0-9]+$"
 
 
 def _field(i: int) -> Column:
-    return F.col("_fields").getItem(i)
+    return F.try_element_at(F.col("_fields"), F.lit(i + 1))
 
 
 def _number_ok(i: int, spark_type: str) -> Column:
     f = _field(i)
-    return (f == "") | (f.rlike(_INTEGER) & F.expr(f"try_cast(_fields[{i}] AS {spark_type})").isNotNull())
+    return (f == "") | (f.rlike(_INTEGER) & f.try_cast(spark_type).isNotNull())
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
