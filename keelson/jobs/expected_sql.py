@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, used to test the jobs.
+"""Expected SQL (DuckDB dialect) stating what each job returns, used to test the jobs.
 
 The bronze tables are expected as views under their own names.  ``:as_of`` and
 ``:loaded_at`` stand for the run date and load timestamp; :func:`render` fills them.
@@ -470,7 +470,7 @@ UNION ALL
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
   sls_sales, sls_quantity, sls_price, dwh_create_date FROM latest""".replace("\n, latest", ", latest", 1))
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "silver_customers": SILVER_CUSTOMERS_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,
     "silver_sales": SILVER_SALES_SQL,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL,
+"""Every job with expected SQL returns the same rows as DuckDB running that SQL,
 on the smallest scale and on the copy with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ import os
 import pytest
 
 from keelson.jobs import audits, extracts, gold, profiling, silver
-from keelson.jobs.reference_sql import REFERENCE_SQL, render
+from keelson.jobs.expected_sql import EXPECTED_SQL, render
 
 from compare import call_job, diff, duck, rows_of_duck, rows_of_spark
 from conftest import AS_OF, LOADED_AT
@@ -29,17 +29,17 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, data_root, dataset, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_job_matches_expected_sql(spark, data_root, dataset, name):
     folder = os.path.join(data_root, dataset)
     if not os.path.isdir(folder):
         pytest.skip(f"no {dataset} tables")
     con = duck(folder)
-    sql = render(REFERENCE_SQL[name], AS_OF, LOADED_AT)
+    sql = render(EXPECTED_SQL[name], AS_OF, LOADED_AT)
     sdf = call_job(JOBS[name], spark, folder, as_of=AS_OF, loaded_at=LOADED_AT)
     assert list(sdf.columns) == [c[0] for c in con.execute(sql).description]
     assert diff(rows_of_spark(sdf), rows_of_duck(con, sql), ordered=name in ORDERED) == ""
 
 
-def test_every_reference_sql_has_a_job():
-    assert set(REFERENCE_SQL) <= set(JOBS)
+def test_every_expected_sql_has_a_job():
+    assert set(EXPECTED_SQL) <= set(JOBS)
