@@ -49,9 +49,23 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), frames)
 
 
+def _distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-NULL values per column in one pass: (column, value-as-text)
+    pairs are deduplicated map-side and then counted per column.  Text renderings of
+    integers, dates and timestamps are one-to-one, so distinctness is preserved."""
+    packed = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"))
+        for f in df.schema.fields
+    ])
+    pairs = df.select(F.explode(packed).alias("_v")).select("_v.column_name", "_v.value")
+    pairs = pairs.where(F.col("value").isNotNull()).distinct()
+    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, NULLs, exact distinct non-NULL values, and minimum
-    and maximum as text (code-point order for text).  One aggregate per table."""
+    and maximum as text (code-point order for text).  Per table, one aggregate for
+    counts and extremes and one deduplicating pass for the distinct counts."""
     frames = []
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -59,7 +73,6 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             c = F.col(f.name)
             aggs += [
                 F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-                F.count_distinct(c).alias(f"{f.name}__distinct"),
                 F.min(c).alias(f"{f.name}__min"),
                 F.max(c).alias(f"{f.name}__max"),
             ]
@@ -70,13 +83,20 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(f.name).alias("column_name"),
                 F.col("_rows").alias("rows"),
                 F.col(f"{f.name}__nulls").cast("long").alias("nulls"),
-                F.col(f"{f.name}__distinct").cast("long").alias("distinct_values"),
                 text_as_sortable(F.col(f"{f.name}__min"), f.dataType.simpleString()).alias("min_value"),
                 text_as_sortable(F.col(f"{f.name}__max"), f.dataType.simpleString()).alias("max_value"),
             )
             for f in df.schema.fields
         ])
-        frames.append(stats.select(F.explode(rows).alias("_p")).select("_p.*"))
+        per_column = stats.select(F.explode(rows).alias("_p")).select("_p.*")
+        # Both sides have one row per column of the table.
+        distinct = F.broadcast(_distinct_counts(df))
+        joined = per_column.join(distinct, "column_name", "left").select(
+            "table_name", "column_name", "rows", "nulls",
+            F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+            "min_value", "max_value",
+        )
+        frames.append(joined)
     return _union_all(frames)
 
 
