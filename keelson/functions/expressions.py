@@ -104,12 +104,24 @@ def product_number(product_key: Column | str) -> Column:
 
 def int_to_date(c: Column | str) -> Column:
     """``yyyyMMdd`` integer to date: 0, NULL, a decimal text not eight characters long
-    or an impossible calendar date gives NULL."""
+    or an impossible calendar date gives NULL.
+
+    Eight characters and positive means 10000000..99999999.  Year, month and day are
+    taken arithmetically and checked against the calendar before ``make_date``, which
+    is only evaluated for valid dates; no string is built or parsed per row.
+    """
     c = col(c)
-    text = c.cast("string")
-    return F.when(
-        (c != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd")
+    y = F.floor(c / 10000).cast("int")
+    m = (F.floor(c / 100) % 100).cast("int")
+    d = (c % 100).cast("int")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = (
+        F.when(m == 2, F.when(leap, 29).otherwise(28))
+        .when(m.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
     )
+    valid = c.between(10_000_000, 99_999_999) & m.between(1, 12) & (d >= 1) & (d <= month_days)
+    return F.when(valid, F.make_date(y, m, d))
 
 
 def int_to_date_strict(c: Column | str) -> Column:
@@ -160,9 +172,10 @@ def amount_mismatch(amount: Column | str, qty: Column | str, price: Column | str
 
 def bad_int_date(c: Column | str, low: int = 19000101, high: int = 20500101) -> Column:
     """Raw integer date that is <= 0, not eight characters as decimal text, or outside
-    [low, high]. NULL is never bad."""
+    [low, high]. NULL is never bad.  A positive value has eight digits exactly when it
+    lies in 10000000..99999999, so no text is built per row."""
     c = col(c)
-    return (c <= 0) | (F.length(c.cast("string")) != 8) | (c < low) | (c > high)
+    return (c <= 0) | ~c.between(10_000_000, 99_999_999) | (c < low) | (c > high)
 
 
 def text_as_sortable(c: Column, data_type: str) -> Column:
