@@ -1,0 +1,101 @@
+"""DataFrame-level cleansing operators over the column builders.
+
+Each takes a DataFrame and column names and returns a DataFrame with those columns
+replaced in place (same position, same name), so steps compose with ``transform``::
+
+    df.transform(trim_columns, ["first", "last"]).transform(fill_missing, {"cost": 0})
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keelson.functions import expressions as X
+
+
+def _replace(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    return df.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
+
+
+def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Strips leading and trailing spaces; NULL stays NULL."""
+    return _replace(df, {c: F.trim(c) for c in cols})
+
+
+def decode_codes(df: DataFrame, col: str, mapping: Mapping[str, str], default: str = X.UNKNOWN) -> DataFrame:
+    """Closed code map on UPPER(TRIM(col)); NULL, blank and unknown give ``default``."""
+    return _replace(df, {col: X.decode_code(col, mapping, default)})
+
+
+def standardize_values(
+    df: DataFrame, col: str, aliases: Mapping[str, str], missing: str = X.UNKNOWN
+) -> DataFrame:
+    """Open value map: aliases replaced, NULL or blank gives ``missing``, the rest trimmed."""
+    return _replace(df, {col: X.standardize_value(col, aliases, missing)})
+
+
+def split_composite_key(df: DataFrame, col: str, category_col: str = "cat_id") -> DataFrame:
+    """Adds the category id (characters 1-5, '-' to '_') before ``col`` and keeps in
+    ``col`` the product number (character 7 to the end)."""
+    out = []
+    for c in df.columns:
+        if c == col:
+            out += [X.category_id(col).alias(category_col), X.product_number(col).alias(col)]
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
+def strip_key_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
+    """Removes one leading ``prefix`` matched in any letter case."""
+    return _replace(df, {col: X.strip_prefix(col, prefix)})
+
+
+def remove_key_separators(df: DataFrame, col: str, chars: str = "-") -> DataFrame:
+    """Deletes every separator character from a key."""
+    return _replace(df, {col: X.remove_chars(col, chars)})
+
+
+def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """NULL becomes the column's default; every other value (negative ones included) stays."""
+    return _replace(df, {c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def parse_int_dates(df: DataFrame, cols: Sequence[str], strict: bool = False) -> DataFrame:
+    """``yyyyMMdd`` integers to dates; with ``strict`` an impossible date raises."""
+    fn = X.int_to_date_strict if strict else X.int_to_date
+    return _replace(df, {c: fn(c) for c in cols})
+
+
+def truncate_to_date(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drops the time of day."""
+    return _replace(df, {c: F.col(c).cast("date") for c in cols})
+
+
+def null_future_dates(df: DataFrame, col: str, as_of: dt.date) -> DataFrame:
+    """Dates after ``as_of`` become NULL; old dates are kept."""
+    return _replace(df, {col: F.when(F.col(col) <= F.lit(as_of), F.col(col))})
+
+
+def repair_sales(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
+    """Repairs amount and price together, both from the raw values."""
+    return _replace(df, {
+        amount: X.repaired_amount(amount, qty, price),
+        price: X.repaired_price(amount, qty, price),
+    })
+
+
+def prefer_source(
+    df: DataFrame, primary: str, fallback: str, name: str, unknown: str = X.UNKNOWN
+) -> DataFrame:
+    """Adds ``name``: the primary value unless unknown or NULL, else the fallback."""
+    return df.withColumn(name, X.prefer_source(primary, fallback, unknown))
+
+
+def current_versions(df: DataFrame, end_col: str) -> DataFrame:
+    """Keeps the open-ended version of each entity."""
+    return df.where(F.col(end_col).isNull())

@@ -16,7 +16,7 @@ whenever the set of unmatched keys fits a broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.session import (
@@ -108,3 +108,31 @@ def anti_join_keys(
     missing = materialize(missing)
     lookup, _ = broadcast_if_small(missing, max_broadcast_rows)
     return child.join(lookup, F.col(child_key) == F.col("_ck"), "left_semi")
+
+
+def find_orphans(
+    child: DataFrame, fk: str, parent: DataFrame, pk: str, null_aware: bool = False,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Child rows whose key matches no parent key.
+
+    By default NULL keys are ignored on both sides.  With ``null_aware`` the result
+    is that of SQL ``fk NOT IN (SELECT pk FROM parent)``: empty as soon as the parent
+    has a NULL key, and never containing a NULL child key.
+    """
+    if not null_aware:
+        return anti_join_keys(child, fk, parent, pk, max_broadcast_rows)
+    parent_has_null = parent.where(F.col(pk).isNull()).limit(1).count() > 0
+    if parent_has_null:
+        return child.limit(0)
+    return anti_join_keys(child, fk, parent, pk, max_broadcast_rows)
+
+
+def find_unreferenced(
+    dim: DataFrame, key_expr: Column, fact: DataFrame, fk: str, null_aware: bool = False,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Dimension rows whose computed key ``key_expr`` appears in no fact row."""
+    keyed = dim.withColumn("_dim_key", key_expr)
+    out = find_orphans(keyed, "_dim_key", fact, fk, null_aware, max_broadcast_rows)
+    return out.drop("_dim_key")

@@ -60,11 +60,52 @@ def check_join_fanout(joined: DataFrame, key: str, count_name: str = "row_count"
     return grouped.where(F.col(count_name) > 1)
 
 
-def padded_check(cols: Sequence[str], report: Sequence[str] = ()) -> RowCheck:
-    """Rows in which any of ``cols`` has a leading or trailing space."""
+def padded_check(cols: Sequence[str], report: Sequence[str] = (), leading_only: bool = False) -> RowCheck:
+    """Rows in which any of ``cols`` has a leading or trailing space.  With
+    ``leading_only`` only leading spaces count, as when text comparison ignores
+    trailing spaces."""
+    if leading_only:
+        return RowCheck(lambda: any_of([F.col(c).startswith(" ") for c in cols]), tuple(report))
     return RowCheck(lambda: any_of([is_padded(c) for c in cols]), tuple(report))
 
 
+def check_whitespace(df: DataFrame, cols: Sequence[str], leading_only: bool = False) -> DataFrame:
+    """Every row in which a listed column is padded."""
+    return padded_check(cols, leading_only=leading_only).apply(df)
+
+
+def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Every row in which a required column is NULL."""
+    return not_null_check(cols).apply(df)
+
+
+def check_non_negative(df: DataFrame, column: str) -> DataFrame:
+    """Every row whose value is negative or NULL; zero passes."""
+    return negative_or_null_check(column).apply(df)
+
+
+def check_int_dates(df: DataFrame, column: str, low: int = 19000101, high: int = 20500101) -> DataFrame:
+    """Every row whose raw integer date is <= 0, not eight digits, or out of range."""
+    return df.where(bad_int_date(column, low, high))
+
+
+def check_date_range(df: DataFrame, column: str, low: dt.date, high: dt.date, distinct: bool = False) -> DataFrame:
+    """Rows (or, with ``distinct``, distinct values) outside the inclusive bounds."""
+    if distinct:
+        return distinct_values_outside(df, column, low, high)
+    return date_range_check(column, low, high).apply(df)
+
+
+def check_date_order(df: DataFrame, earlier: str, later_cols: Sequence[str]) -> DataFrame:
+    """Every row where ``earlier`` is after one of ``later_cols``."""
+    return date_order_check(earlier, later_cols).apply(df)
+
+
+def check_amounts(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
+    """Amount, quantity and price of every line failing the arithmetic audit, sorted."""
+    return amount_check(amount, qty, price).apply(df)
+
+
 def not_null_check(cols: Sequence[str], report: Sequence[str] = ()) -> RowCheck:
     """Rows in which any required column is NULL."""
     return RowCheck(lambda: any_of([F.col(c).isNull() for c in cols]), tuple(report))
