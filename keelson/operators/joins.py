@@ -59,8 +59,10 @@ def lookup_join(
 ) -> DataFrame:
     """``big`` joined to ``small`` on ``big[big_key] == small[small_key]``.
 
-    Returns all columns of both sides; key column names must differ between sides.
-    ``how`` is ``left`` or ``inner``.
+    Returns all columns of both sides (only ``big``'s for semi and anti joins); key
+    column names must differ between sides.  ``how`` is ``left``, ``inner``,
+    ``left_semi`` or ``left_anti``: in each, a row of ``big`` meets every ``small`` row
+    of its key once, because a hot key's lookup rows are present under every salt.
     """
     lookup, is_small = broadcast_if_small(small, max_broadcast_rows)
     if is_small:
@@ -75,7 +77,8 @@ def lookup_join(
         "_salt_l",
         F.when(F.col(big_key).isNull(), F.pmod(row_hash, F.lit(parts)))
         .when(F.col("_hs").isNotNull(), F.pmod(row_hash, F.col("_hs")))
-        .otherwise(F.lit(0)),
+        .otherwise(F.lit(0))
+        .cast("int"),
     ).drop("_hk", "_hs")
     salted_small = small.join(F.broadcast(hot), F.col(small_key) == F.col("_hk"), "left")
     salted_small = salted_small.withColumn(
@@ -106,8 +109,7 @@ def anti_join_keys(
     parent_keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
     missing = keys.join(parent_keys, F.col("_ck") == F.col("_pk"), "left_anti")
     missing = materialize(missing)
-    lookup, _ = broadcast_if_small(missing, max_broadcast_rows)
-    return child.join(lookup, F.col(child_key) == F.col("_ck"), "left_semi")
+    return lookup_join(child, missing, child_key, "_ck", "left_semi", max_broadcast_rows)
 
 
 def find_orphans(
