@@ -5,6 +5,13 @@ Parquet file per delivered file.  Each micro-batch parses its lines exactly as t
 batch ingest does, quarantines rejects, logs per-file counts and upserts the
 accepted rows into the stored silver sales table.
 
+A batch does not rewrite the table: it writes only its cleaned deltas as a new
+change layer of silver sales and publishes base plus layers in one commit.  Readers
+resolve the layers with the order-aware upsert (one scan of the base, filtered by a
+broadcast of the touched pairs when they fit).  Every ``compact_every`` layers the
+resolved table is written once as the new base, so the cost of a batch is its own
+size and the full rewrite is amortized over many batches.
+
 Restarts neither skip nor repeat a file: the stream's checkpoint records which files
 each batch read, and every side effect of a batch is keyed by its batch id (a
 re-run overwrites rather than appends) or idempotent (the upsert applies a delta
@@ -20,7 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.merge import cleaned_deltas, upsert_sales
+from keelson.operators.merge import cleaned_deltas, latest_per_pair, resolve_changes
 from keelson.sources.extract_lines import accepted_rows, classify_lines, file_counts, rejected_lines
 from keelson.sources.store import TableStore
 
@@ -40,8 +47,10 @@ def initialize_target(store: TableStore, start: DataFrame, run_id: str = "stream
     store.commit("silver", {SALES: store.write("silver", SALES, start, run_id)}, run_id)
 
 
-def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Applies one micro-batch of delivered lines to the stored silver sales."""
+def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, compact_every: int = 16) -> None:
+    """Applies one micro-batch of delivered lines to the stored silver sales by
+    publishing its deltas as a change layer (and compacting every ``compact_every``
+    layers)."""
     merged_at = dt.datetime.now().replace(microsecond=0)
     classified = classify_lines(batch).persist()
     try:
@@ -50,14 +59,26 @@ def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
             f"{store.root}/_quarantine/stream/{SALES}/{tag}")
         file_counts(classified).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{store.root}/_logs/stream_file_counts/{tag}")
-        deltas = cleaned_deltas(accepted_rows(classified), merged_at)
-        merged = upsert_sales(store.read("silver", SALES), deltas)
+        deltas = latest_per_pair(cleaned_deltas(accepted_rows(classified), merged_at))
         run_id = f"stream-{batch_id:012d}"
-        store.commit("silver", {SALES: store.write("silver", SALES, merged, run_id)}, run_id)
+        entry = store.entry("silver", SALES)
+        base = entry if isinstance(entry, str) else entry["base"]
+        changes = [] if isinstance(entry, str) else list(entry["changes"])
+        changes.append(store.write("silver", SALES, deltas, run_id))
+        store.commit("silver", {SALES: {"base": base, "changes": changes}}, run_id)
+        if len(changes) >= compact_every:
+            compact(store, run_id)
     finally:
         classified.unpersist()
 
 
+def compact(store: TableStore, run_id: str) -> None:
+    """Writes silver sales with every change layer applied as the new base."""
+    base, changes = store.read_parts("silver", SALES)
+    resolved = resolve_changes(base, changes)
+    store.commit("silver", {SALES: store.write("silver", SALES, resolved, f"{run_id}-compact")}, run_id)
+
+
 def start_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -66,6 +87,7 @@ def start_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    compact_every: int = 16,
 ):
     """Starts the stream and returns its ``StreamingQuery``.  With ``available_now``
     the query processes every file present and stops; otherwise it keeps polling."""
@@ -74,7 +96,7 @@ def start_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing_dir)
     writer = (
-        lines.writeStream.foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id))
+        lines.writeStream.foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -82,5 +104,7 @@ def start_stream(
 
 
 def current_sales(store: TableStore) -> DataFrame:
-    """The stream's target as published: silver sales columns only."""
-    return store.read("silver", SALES).drop("_order")
+    """The stream's target as published (base and change layers resolved), with the
+    silver sales columns only."""
+    base, changes = store.read_parts("silver", SALES)
+    return resolve_changes(base, changes).drop("_order")
