@@ -49,13 +49,12 @@ def top_customers_by_revenue(enriched_fact: DataFrame, n: int = 100) -> DataFram
     map-side; the top ``n`` are taken per partition and merged, never sorted whole."""
     per_customer = (
         enriched_fact.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
+        # Id, number and country come from the dimension row of the key, so grouping
+        # by them as well keeps one group per key and a hash aggregate.
+        .groupBy("customer_key", "customer_id", "customer_number", "country")
         .agg(
             F.coalesce(F.sum(F.col("sales_amount").cast("long")), F.lit(0)).alias("revenue"),
             F.count(F.lit(1)).alias("lines"),
-            F.first("customer_id").alias("customer_id"),
-            F.first("customer_number").alias("customer_number"),
-            F.first("country").alias("country"),
         )
     )
     order = [F.col("revenue").desc(), F.col("customer_id").asc_nulls_first(), F.col("customer_key").asc()]
