@@ -226,6 +226,12 @@ def silver_maintenance_domain(spark, source_dir):
     return _silver_check("silver_maintenance_domain", spark, source_dir)
 
 
+def sales_unknown_products(spark, source_dir):
+    """Distinct sales product numbers that match no product version, with line counts."""
+    return A.unknown_sales_products(
+        read_bronze(spark, source_dir, "crm_sales_details"), read_bronze(spark, source_dir, "crm_prd_info"))
+
+
 def bronze_audit_suite(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Rows returned by every bronze audit.  With ``out_dir`` the offending rows of

@@ -213,6 +213,21 @@ JOIN dim_customers c ON a.customer_key = c.customer_key
 ORDER BY rank
 LIMIT 100""")
 
+CUSTOMER_ORDER_SUMMARY_SQL = _with(STAR, """
+SELECT f.customer_key, c.customer_id, c.customer_number,
+  min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date,
+  count(DISTINCT f.order_number) AS orders, count(*) AS lines,
+  CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY f.customer_key, c.customer_id, c.customer_number""")
+
+SALES_UNKNOWN_PRODUCTS_SQL = """
+SELECT sls_prd_key, count(*) AS lines FROM crm_sales_details s
+WHERE sls_prd_key IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM crm_prd_info p
+  WHERE upper(rtrim(substr(p.prd_key, 7), ' ')) = upper(rtrim(s.sls_prd_key, ' ')))
+GROUP BY sls_prd_key"""
+
 CUSTOMER_JOIN_FANOUT_SQL = _with(STAR, """
 SELECT cst_id, count(*) AS row_count FROM customers_with_erp GROUP BY cst_id HAVING count(*) > 1""")
 
@@ -486,6 +501,8 @@ EXPECTED_SQL: dict[str, str] = {
     "monthly_sales_by_product_line": MONTHLY_SALES_BY_PRODUCT_LINE_SQL,
     "top_customers_by_revenue": TOP_CUSTOMERS_BY_REVENUE_SQL,
     "customer_join_fanout": CUSTOMER_JOIN_FANOUT_SQL,
+    "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
+    "sales_unknown_products": SALES_UNKNOWN_PRODUCTS_SQL,
     "product_join_fanout": PRODUCT_JOIN_FANOUT_SQL,
     "gender_reconciliation": GENDER_RECONCILIATION_SQL,
     "layer_row_reconciliation": LAYER_ROW_RECONCILIATION_SQL,

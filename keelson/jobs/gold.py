@@ -92,3 +92,8 @@ def gender_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.date |
     s = _silver(spark, source_dir, as_of, None)
     joined = G.customers_with_erp(s["crm_cust_info"], s["erp_cust_az12"], None)
     return R.gender_reconciliation(joined)
+
+
+def customer_order_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """First and last order, distinct orders, lines and revenue per customer."""
+    return R.customer_order_summary(_enriched(spark, source_dir, as_of))

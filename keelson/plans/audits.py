@@ -196,6 +196,23 @@ def customer_drilldown(bronze_customers: DataFrame, ids=None) -> DataFrame:
     return filter_keys_from(bronze_customers, "cst_id", duplicated, "cst_id")
 
 
+def unknown_sales_products(bronze_sales: DataFrame, bronze_products: DataFrame) -> DataFrame:
+    """Distinct non-NULL product numbers of sales lines that match no product version
+    (ignoring case and trailing spaces), with the number of lines carrying each.
+    Lines are counted per exact text first (combined map-side), so only distinct
+    numbers reach the anti join."""
+    from keelson.operators.joins import lookup_join
+
+    per_key = (
+        bronze_sales.where(F.col("sls_prd_key").isNotNull())
+        .groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("lines"))
+        .withColumn("_sk", match_key("sls_prd_key"))
+    )
+    numbers = bronze_products.select(match_key(product_number("prd_key")).alias("_pn")).where(
+        F.col("_pn").isNotNull()).distinct()
+    return lookup_join(per_key, numbers, "_sk", "_pn", "left_anti").select("sls_prd_key", "lines")
+
+
 def count_checks(checks, tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     """``check_name``, ``result_rows`` for every check, computed in one job.  Row
     checks of one table share a single scan of it."""

@@ -66,6 +66,23 @@ def top_customers_by_revenue(enriched_fact: DataFrame, n: int = 100) -> DataFram
     )
 
 
+def customer_order_summary(enriched_fact: DataFrame) -> DataFrame:
+    """Per customer key: first and last order date, distinct orders, lines and revenue.
+    The distinct count is planned as a two-level aggregate on (customer, order), so a
+    customer with a large share of the lines is spread over its orders."""
+    return (
+        enriched_fact.where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key", "customer_id", "customer_number")
+        .agg(
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("order_number").alias("orders"),
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum(F.col("sales_amount").cast("long")), F.lit(0)).alias("revenue"),
+        )
+    )
+
+
 def customer_fanout(customers_joined: DataFrame) -> DataFrame:
     """Customer ids that occur in more than one row after the ERP enrichment."""
     return check_join_fanout(customers_joined, "cst_id")

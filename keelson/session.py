@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
 
-    Later readers see exactly the same rows, which makes a nondeterministic layout
-    (range boundaries, partition ids) stable, and executor loss only re-reads files.
+    The rows are written as Parquet under the session's checkpoint folder and read
+    back, so they are computed exactly once (an eager ``checkpoint()`` computes its
+    input twice unless it is cached), later readers see exactly the same rows, which
+    makes a nondeterministic layout (range boundaries, partition ids) stable, and
+    executor loss only re-reads files.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
