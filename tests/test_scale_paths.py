@@ -45,3 +45,19 @@ def test_orphans_without_broadcast_match(spark, data_root, no_auto_broadcast):
     got = anti_join_keys(t["crm_sales_details"], "sls_cust_id", t["crm_cust_info"], "cst_id",
                          max_broadcast_rows=0)
     assert _rows(got) == _rows(expected)
+
+
+def test_upsert_without_broadcast_matches(spark, data_root, no_auto_broadcast, monkeypatch):
+    from keelson.jobs import extracts
+    from keelson.operators import joins
+
+    folder = os.path.join(data_root, "sf0.01")
+    small = _rows(extracts.incremental_sales_merge(spark, folder, loaded_at=LOADED_AT))
+    original = joins.lookup_join
+
+    def shuffled(big, lookup, big_key, small_key, how="left", max_broadcast_rows=0):
+        return original(big, lookup, big_key, small_key, how, 0)
+
+    monkeypatch.setattr("keelson.operators.merge.lookup_join", shuffled)
+    large = _rows(extracts.incremental_sales_merge(spark, folder, loaded_at=LOADED_AT))
+    assert large == small
