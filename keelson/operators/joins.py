@@ -71,12 +71,14 @@ def lookup_join(
     hot = hot_keys(big, big_key, parts)
     # hot has at most 2 * parts rows: a proven broadcast bound.
     salted_big = big.join(F.broadcast(hot), F.col(big_key) == F.col("_hk"), "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    # A NULL key never matches, so its rows may go anywhere: spread them too.
+    # Salts come from the row's position, not its values, so even exact copies of a
+    # hot row spread evenly.  Any salt is correct: a hot key's lookup rows exist
+    # under every salt.  A NULL key never matches, so its rows are spread too.
+    position = F.monotonically_increasing_id()
     salted_big = salted_big.withColumn(
         "_salt_l",
-        F.when(F.col(big_key).isNull(), F.pmod(row_hash, F.lit(parts)))
-        .when(F.col("_hs").isNotNull(), F.pmod(row_hash, F.col("_hs")))
+        F.when(F.col(big_key).isNull(), F.pmod(position, F.lit(parts)))
+        .when(F.col("_hs").isNotNull(), F.pmod(position, F.col("_hs")))
         .otherwise(F.lit(0))
         .cast("int"),
     ).drop("_hk", "_hs")

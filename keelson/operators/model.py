@@ -71,7 +71,12 @@ def assign_surrogate_key(
     """
     spark = df.sparkSession
     n = buckets or shuffle_partitions(spark)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # Rows equal in every ordering column are exact copies and may take their keys in
+    # any order; the input position as a last tie-breaker lets even a third of the
+    # rows being copies of one row spread over several ranges.
+    with_tie = df.withColumn("_sk_tie", F.monotonically_increasing_id())
+    order = [*order_by, F.col("_sk_tie").asc()]
+    ordered = with_tie.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = materialize(ordered.withColumn("_sk_pos", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_sk_pos"), _PARTITION_SHIFT)
     local = F.col("_sk_pos").bitwiseAND((1 << _PARTITION_SHIFT) - 1)

@@ -94,3 +94,20 @@ def test_anti_join_ignores_nulls(spark):
     got = sorted(r[0] for r in anti_join_keys(child, "fk", parent, "pk").collect())
     assert got == [2, 2]
     assert sorted(r[0] for r in anti_join_keys(child, "fk", parent, "pk", max_broadcast_rows=0).collect()) == [2, 2]
+
+
+def test_surrogate_keys_spread_exact_copies(spark):
+    # A third of the rows are copies of one row.
+    rows = [(7, "same")] * 300 + [(i, f"n{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "k bigint, name string")
+    keyed = assign_surrogate_key(df, [F.col("k").asc_nulls_first(), F.col("name").asc_nulls_first()], "sk", 8)
+    assert sorted(r.sk for r in keyed.collect()) == list(range(1, 901))
+    got = [(r.k, r.name) for r in keyed.orderBy("sk").collect()]
+    assert got == sorted(rows)
+
+
+def test_lookup_join_with_copies_of_a_hot_row(spark):
+    big = spark.createDataFrame([(1, "x")] * 500 + [(2, "y")] * 5, "k bigint, v string")
+    small = spark.createDataFrame([(1, "one"), (2, "two")], "lk bigint, label string")
+    out = lookup_join(big, small, "k", "lk", "left", max_broadcast_rows=0)
+    assert sorted((r.k, r.label) for r in out.collect()) == [(1, "one")] * 500 + [(2, "two")] * 5
