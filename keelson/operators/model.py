@@ -52,6 +52,57 @@ def next_start_end_date(
     return F.date_sub(nxt.cast("date"), 1)
 
 
+def with_next_value(
+    df: DataFrame,
+    key: str,
+    order_cols: Sequence[str],
+    value: str,
+    name: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Adds ``name``: ``value`` of the next row with the same ``key`` (NULL keys form
+    one group) in ascending ``order_cols`` order, NULLs first; NULL for the last row.
+    Rows tied in ``order_cols`` follow each other in any order.
+
+    Same result as ``lead(value) over (partition by key order by order_cols)``, but a
+    key holding a large share of the rows (or many exact copies) is not pulled into
+    one task: rows are range-partitioned on (key, order, position) and materialized,
+    ``lead`` runs within each (key, range) segment, and the last row of a segment
+    takes the first value of the key's next segment from a table with one row per
+    segment.
+    """
+    spark = df.sparkSession
+    n = buckets or shuffle_partitions(spark)
+    order = [F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order_cols],
+             F.col("_nv_tie").asc()]
+    ranged = (
+        df.withColumn("_nv_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_nv_pos", F.monotonically_increasing_id())
+    )
+    rows = materialize(ranged.withColumn("_nv_part", F.shiftright("_nv_pos", _PARTITION_SHIFT)))
+    in_segment = Window.partitionBy(key, "_nv_part").orderBy("_nv_pos")
+    local = rows.withColumn("_nv_next", F.lead(value).over(in_segment)).withColumn(
+        "_nv_last", F.lead("_nv_pos").over(in_segment).isNull()
+    )
+    segments = rows.groupBy(key, "_nv_part").agg(
+        F.min_by(value, "_nv_pos").alias("_nv_first")
+    )
+    # A key spans at most ``n`` segments, so this window stays small per key.
+    following = segments.select(
+        F.col(key).alias("_nv_key"), F.col("_nv_part").alias("_nv_seg"),
+        F.lead("_nv_first").over(Window.partitionBy(key).orderBy("_nv_part")).alias("_nv_after"),
+    )
+    joined = local.join(
+        following,
+        F.col(key).eqNullSafe(F.col("_nv_key")) & (F.col("_nv_part") == F.col("_nv_seg")),
+        "left",
+    )
+    result = F.when(F.col("_nv_last"), F.col("_nv_after")).otherwise(F.col("_nv_next"))
+    return joined.select(*[F.col(c) for c in df.columns], result.alias(name))
+
+
 def assign_surrogate_key(
     df: DataFrame,
     order_by: Sequence[Column],

@@ -28,7 +28,7 @@ from keelson.functions.expressions import (
     standardize_value,
     strip_prefix,
 )
-from keelson.operators.model import latest_per_key, next_start_end_date
+from keelson.operators.model import latest_per_key, with_next_value
 
 
 def load_stamp(loaded_at: dt.datetime) -> Column:
@@ -52,17 +52,14 @@ def clean_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def derived_end_date() -> Column:
-    """End of a product version: the next start (same raw key, by start then
-    ``prd_id``) as a date minus one day; NULL for the newest version.  The source end
-    date is ignored.  The window reads the *raw* key, before it is split."""
-    return next_start_end_date("prd_key", "prd_start_dt", ["prd_id"])
-
-
 def clean_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Every product version kept: key split into category id and product number, NULL
-    cost defaulted to 0, line decoded, and validity rebuilt from the next start."""
-    return raw.select(
+    cost defaulted to 0, line decoded, and validity rebuilt from the next start.
+
+    The next start is found per *raw* key, before the key is split, without a
+    per-key window (see :func:`~keelson.operators.model.with_next_value`)."""
+    with_next = with_next_value(raw, "prd_key", ["prd_start_dt", "prd_id"], "prd_start_dt", "_next_start")
+    return with_next.select(
         "prd_id",
         category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
@@ -70,7 +67,7 @@ def clean_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode_code("prd_line", PRODUCT_LINE_CODES).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        derived_end_date().alias("prd_end_dt"),
+        F.date_sub(F.col("_next_start").cast("date"), 1).alias("prd_end_dt"),
         load_stamp(loaded_at),
     )
 
@@ -138,14 +135,15 @@ def clean_table(name: str, bronze: DataFrame, as_of: dt.date, loaded_at: dt.date
 
 def product_history(raw: DataFrame, keys: DataFrame) -> DataFrame:
     """Version history of chosen raw product keys (exact text) with the end date the
-    silver rule derives.  ``keys`` holds one column ``prd_key``.  The window is
+    silver rule derives.  ``keys`` holds one column ``prd_key``.  The next start is
     computed after the semi join, so only the chosen keys are sorted."""
     chosen = raw.join(
         keys.select(F.col("prd_key").alias("_k")).distinct(),
         F.col("prd_key") == F.col("_k"),
         "left_semi",
     )
-    return chosen.select(
+    with_next = with_next_value(chosen, "prd_key", ["prd_start_dt", "prd_id"], "prd_start_dt", "_next_start")
+    return with_next.select(
         "prd_id", "prd_key", "prd_start_dt", "prd_end_dt",
-        derived_end_date().alias("derived_end_dt"),
+        F.date_sub(F.col("_next_start").cast("date"), 1).alias("derived_end_dt"),
     )

@@ -111,3 +111,19 @@ def test_lookup_join_with_copies_of_a_hot_row(spark):
     small = spark.createDataFrame([(1, "one"), (2, "two")], "lk bigint, label string")
     out = lookup_join(big, small, "k", "lk", "left", max_broadcast_rows=0)
     assert sorted((r.k, r.label) for r in out.collect()) == [(1, "one")] * 500 + [(2, "two")] * 5
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 16])
+def test_next_value_matches_lead_with_hot_and_null_keys(spark, buckets):
+    from pyspark.sql import Window
+
+    from keelson.operators.model import with_next_value
+
+    rows = [("hot", i // 3, i) for i in range(300)] + [(None, i, i) for i in range(40)]
+    rows += [(f"k{i % 7}", i % 5, i) for i in range(70)] + [("hot", 5, 7)] * 20
+    df = spark.createDataFrame(rows, "k string, s int, id int")
+    got = with_next_value(df, "k", ["s", "id"], "s", "nxt", buckets)
+    w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
+    want = df.withColumn("nxt", F.lead("s").over(w))
+    key = lambda r: (r.k is None, r.k or "", r.s, r.id, r.nxt is None, r.nxt or 0)
+    assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
