@@ -39,17 +39,17 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     ])
 
 
-def next_start_end_date(
-    partition_col: Column | str, start_col: Column | str, tie_break: Sequence[Column | str]
-) -> Column:
-    """Validity end date: the next version's start date minus one day within the
-    partition, ordered by start then ``tie_break``; NULL for the last version."""
-    w = Window.partitionBy(partition_col).orderBy(
-        F.col(start_col).asc_nulls_first() if isinstance(start_col, str) else start_col.asc_nulls_first(),
-        *[(F.col(t) if isinstance(t, str) else t).asc_nulls_first() for t in tie_break],
+def derive_validity(
+    df: DataFrame, key: str, start_col: str, tie_break: Sequence[str], name: str
+) -> DataFrame:
+    """Adds ``name``, a version's end date: the next version's start (same ``key``,
+    ordered by start then ``tie_break``) as a date minus one day; NULL for the last
+    version."""
+    out = with_next_value(df, key, [start_col, *tie_break], start_col, "_dv_next")
+    return out.select(
+        *[F.col(c) for c in df.columns],
+        F.date_sub(F.col("_dv_next").cast("date"), 1).alias(name),
     )
-    nxt = F.lead(F.col(start_col) if isinstance(start_col, str) else start_col).over(w)
-    return F.date_sub(nxt.cast("date"), 1)
 
 
 def with_next_value(

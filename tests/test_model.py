@@ -127,3 +127,14 @@ def test_next_value_matches_lead_with_hot_and_null_keys(spark, buckets):
     want = df.withColumn("nxt", F.lead("s").over(w))
     key = lambda r: (r.k is None, r.k or "", r.s, r.id, r.nxt is None, r.nxt or 0)
     assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+
+
+def test_derive_validity(spark):
+    from keelson.operators.model import derive_validity
+
+    df = spark.createDataFrame(
+        [("A", dt.datetime(2023, 1, 1), 1), ("A", dt.datetime(2024, 3, 1), 2), ("B", dt.datetime(2024, 1, 1), 3)],
+        "k string, s timestamp_ntz, id bigint",
+    )
+    got = sorted((r.id, r.end) for r in derive_validity(df, "k", "s", ["id"], "end").collect())
+    assert got == [(1, dt.date(2024, 2, 29)), (2, None), (3, None)]
