@@ -52,6 +52,10 @@ def derive_validity(
     )
 
 
+# Largest key group that a single task sorts for a window.
+MAX_WINDOW_GROUP_ROWS = 1_000_000
+
+
 def with_next_value(
     df: DataFrame,
     key: str,
@@ -59,6 +63,7 @@ def with_next_value(
     value: str,
     name: str,
     buckets: int | None = None,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``name``: ``value`` of the next row with the same ``key`` (NULL keys form
     one group) in ascending ``order_cols`` order, NULLs first; NULL for the last row.
@@ -69,8 +74,15 @@ def with_next_value(
     one task: rows are range-partitioned on (key, order, position) and materialized,
     ``lead`` runs within each (key, range) segment, and the last row of a segment
     takes the first value of the key's next segment from a table with one row per
-    segment.
+    segment.  When the largest key group (measured with one map-side-combined count)
+    holds at most ``max_group_rows`` rows, the plain window is used.
     """
+    if max_group_rows is None:
+        max_group_rows = MAX_WINDOW_GROUP_ROWS
+    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= max_group_rows:
+        w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+        return df.withColumn(name, F.lead(value).over(w))
     spark = df.sparkSession
     n = buckets or shuffle_partitions(spark)
     order = [F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order_cols],

@@ -122,11 +122,13 @@ def test_next_value_matches_lead_with_hot_and_null_keys(spark, buckets):
     rows = [("hot", i // 3, i) for i in range(300)] + [(None, i, i) for i in range(40)]
     rows += [(f"k{i % 7}", i % 5, i) for i in range(70)] + [("hot", 5, 7)] * 20
     df = spark.createDataFrame(rows, "k string, s int, id int")
-    got = with_next_value(df, "k", ["s", "id"], "s", "nxt", buckets)
+    got = with_next_value(df, "k", ["s", "id"], "s", "nxt", buckets, max_group_rows=0)
     w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first())
     want = df.withColumn("nxt", F.lead("s").over(w))
     key = lambda r: (r.k is None, r.k or "", r.s, r.id, r.nxt is None, r.nxt or 0)
     assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+    plain = with_next_value(df, "k", ["s", "id"], "s", "nxt", buckets)
+    assert sorted(plain.collect(), key=key) == sorted(want.collect(), key=key)
 
 
 def test_derive_validity(spark):

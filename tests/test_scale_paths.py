@@ -61,3 +61,13 @@ def test_upsert_without_broadcast_matches(spark, data_root, no_auto_broadcast, m
     monkeypatch.setattr("keelson.operators.merge.lookup_join", shuffled)
     large = _rows(extracts.incremental_sales_merge(spark, folder, loaded_at=LOADED_AT))
     assert large == small
+
+
+def test_products_with_segmented_next_start_match(spark, data_root, monkeypatch):
+    from keelson.jobs import silver
+
+    folder = os.path.join(data_root, "sf0.01")
+    window = _rows(silver.silver_products(spark, folder, loaded_at=LOADED_AT))
+    monkeypatch.setattr("keelson.operators.model.MAX_WINDOW_GROUP_ROWS", 0)
+    segmented = _rows(silver.silver_products(spark, folder, loaded_at=LOADED_AT))
+    assert segmented == window
