@@ -100,37 +100,44 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def approx_cardinality(
-    tables: Mapping[str, DataFrame], rsd: float = 0.01, exact_below: int = 20_000
-) -> DataFrame:
-    """Per (table, column): exact row count and the number of distinct non-NULL values,
-    estimated with HyperLogLog++ (relative standard error ``rsd``).
-
-    Columns whose estimate is at most ``exact_below`` are then counted exactly in one
-    more pass over just those columns; their groups are few, so the pass combines
-    map-side into small state.  Large counts keep the estimate, small counts are exact.
-    Per table only one row of estimates and one row per small column reach the driver.
+def _sketch_input(c: Column, data_type: str) -> Column:
+    """Sketch input for a column: integers as they are, everything else as text with a
+    fixed first character, which is one-to-one and never empty (the sketch ignores
+    empty strings, which are values here)."""
+    if data_type in ("int", "bigint"):
+        return c
+    return F.concat(F.lit("~"), c.cast("string"))
+
+
+def approx_cardinality(tables: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
+    """Per (table, column): exact row count and the number of distinct non-NULL values
+    estimated with an HLL sketch of 2^``lg_config_k`` buckets (relative standard
+    error about 0.8% at 14; small counts are practically exact).
+
+    Sketches are compact objects merged map-side, so each table is one scan and one
+    aggregate whose result is a single row, whatever the table's size.
     """
-    spark = next(iter(tables.values())).sparkSession
-    rows = []
+    frames = []
     for name, df in tables.items():
-        fields = [f.name for f in df.schema.fields]
         stats = df.agg(
             F.count(F.lit(1)).alias("_rows"),
-            *[F.approx_count_distinct(F.col(c), rsd).alias(f"_a{i}") for i, c in enumerate(fields)],
-        ).first()
-        estimates = {c: int(stats[f"_a{i}"]) for i, c in enumerate(fields)}
-        small = [c for c in fields if estimates[c] <= exact_below]
-        exact = {}
-        if small:
-            exact = {r.column_name: int(r.distinct_values)
-                     for r in _distinct_counts(df.select(*small)).collect()}
-        for c in fields:
-            value = exact.get(c, 0) if c in small else estimates[c]
-            rows.append((name, c, int(stats["_rows"]), value))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, rows bigint, approx_distinct bigint"
-    )
+            *[
+                F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(F.col(f.name), f.dataType.simpleString()),
+                                                       lg_config_k)).alias(f"_a{i}")
+                for i, f in enumerate(df.schema.fields)
+            ],
+        )
+        rows = F.array(*[
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(f.name).alias("column_name"),
+                F.col("_rows").alias("rows"),
+                F.col(f"_a{i}").cast("long").alias("approx_distinct"),
+            )
+            for i, f in enumerate(df.schema.fields)
+        ])
+        frames.append(stats.select(F.explode(rows).alias("_p")).select("_p.*"))
+    return _union_all(frames)
 
 
 def long_text_values(tables: Mapping[str, DataFrame], limit: int = 50) -> DataFrame:
