@@ -10,9 +10,11 @@ sentencepiece library, a list at a time; where the two differ, the library decid
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,6 +27,9 @@ from keelson.llm.batches import add_columns, ragged
 #: Stretches remembered in a task before it starts afresh.
 REMEMBERED = 1_000_000
 
+#: Characters from which a stretch's agenda is a heap.
+_MANY_SYMBOLS = 100
+
 _SPACE = "▁"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _MARKS = r"\n!-/:-@\[-^`{-~"
@@ -53,6 +58,7 @@ class PieceVocabulary:
         rules.add_dummy_prefix = False
         self._stretches = SentencePieceProcessor(model_proto=model.SerializeToString())
         normal = [(i, p) for i, p in enumerate(model.pieces) if p.type == p.NORMAL]
+        self.known: dict[str, bytes] = {}
         self.ids = {p.piece: i for i, p in normal}
         self.ranks = {p.piece: -p.score for _, p in normal}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -66,8 +72,28 @@ class PieceVocabulary:
 
     def merge(self, text: str) -> list[int]:
         """The ids of ``text``, in which spaces are written as in the vocabulary."""
-        if text in self.ids and len(text) == 1:
-            return [self.ids[text]]
+        symbols = self._merged_few(list(text)) if len(text) < _MANY_SYMBOLS else self._merged_many(text)
+        out = []
+        for s in symbols:
+            out += [self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()]
+        return out
+
+    def _merged_few(self, symbols: list[str]) -> list[str]:
+        """An agenda as a list, in order of place: looking through a short one is quickest."""
+        rank, never = self.ranks.get, math.inf
+        agenda = [rank(a + b, never) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < never:
+            i = agenda.index(best)
+            symbols[i] = piece = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + piece, never)
+            if i < len(agenda):
+                agenda[i] = rank(piece + symbols[i + 1], never)
+        return symbols
+
+    def _merged_many(self, text: str) -> list[str]:
+        """An agenda as a heap, so that a very long stretch takes little more than its length."""
         ranks, symbols, end = self.ranks, list(text), len(text)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         agenda = [(ranks[p], i, p) for i, p in enumerate(map("".join, zip(symbols, symbols[1:]))) if p in ranks]
@@ -85,14 +111,12 @@ class PieceVocabulary:
                     heappush(agenda, (ranks[new], left, new))
             if (ahead := before[left]) >= 0 and (new := symbols[ahead] + piece) in ranks:
                 heappush(agenda, (ranks[new], ahead, new))
-        out = []
-        for s in filter(None, symbols):
-            out += [self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()]
-        return out
+        return [s for s in symbols if s]
 
-    def encode(self, texts: list[str], known: dict[str, bytes]) -> tuple[list[bytes], list[int]]:
-        """For each text, its ids as 32-bit integers and how many of the stretches that are
-        new to ``known`` the library corrected."""
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[int]]:
+        """For each text, its ids as 32-bit integers and how many of its new stretches the
+        library corrected."""
+        known = self.known
         stretches_of = re.compile(self.pattern).findall
         split = [stretches_of((self.prefix + t).replace(" ", _SPACE)) if t else [] for t in texts]
         encoded, corrected = [], []
@@ -109,6 +133,10 @@ class PieceVocabulary:
         return encoded, corrected
 
 
+#: A worker process keeps its vocabulary, and the stretches it knows, from task to task.
+_vocabulary = lru_cache(maxsize=1)(PieceVocabulary)
+
+
 def add_pieces(docs: DataFrame, model_file: str, text_col: str = "text", keep=None) -> DataFrame:
     """``docs`` with ``ids`` (array<int>), ``decoded`` (string, the text that the ids stand
     for) and ``n_corrected`` (int, stretches on which the library overruled the agenda).
@@ -120,10 +148,10 @@ def add_pieces(docs: DataFrame, model_file: str, text_col: str = "text", keep=No
     name = os.path.basename(model_file)
 
     def start():
-        vocabulary, known = PieceVocabulary(SparkFiles.get(name)), {}
+        vocabulary = _vocabulary(SparkFiles.get(name))
 
         def compute(texts: list[bytes]) -> list:
-            encoded, corrected = vocabulary.encode([t.decode() for t in texts], known)
+            encoded, corrected = vocabulary.encode([t.decode() for t in texts])
             decoded = [vocabulary.library.decode(np.frombuffer(x, np.int32).tolist()) if x else "" for x in encoded]
             ids = np.frombuffer(b"".join(encoded), np.int32)
             return [ragged(ids, [len(x) // 4 for x in encoded]), decoded, corrected]

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -33,7 +35,7 @@ SHARD_TOKENS = 1 << 20
 #: Bits of a bitmap per entry of its rank directory.
 RANK_BITS = 512
 #: Words remembered in a task before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 #: Letters up to a mark or white space, marks up to white space, or anything up to it.
 _MARKS = rb"!-/:-@\[-`{-~"
@@ -85,18 +87,57 @@ def token_at(shard: dict[str, list[bytes]], place: int) -> int:
     return value
 
 
-def _encode_words(tokenizer, words: list[bytes]) -> dict[bytes, bytes]:
-    """The ids of each word as 32-bit integers.  They are encoded as one text, with a mark
-    of one id between them, which takes less time than a call for each word."""
-    mark = tokenizer.encode("\x01", add_special_tokens=False).ids
-    plain = [w for w in words if b"\x01" not in w] if len(mark) == 1 else []
-    ids = np.array(tokenizer.encode(b" \x01 ".join(plain).decode(), add_special_tokens=False).ids, np.int32)
-    marks, joined = (4 * np.flatnonzero(ids == mark[0])).tolist(), ids.tobytes()
-    known = {w: joined[a:z] for w, a, z in zip(plain, [0] + [m + 4 for m in marks], marks + [len(joined)])}
-    for w in words:
-        if w not in known:
-            known[w] = np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, np.int32).tobytes()
-    return known
+class WordEncoder:
+    """Encodes texts with a file of the tokenizers library, word by word.
+
+    Words between white space are encoded once and remembered.  A word of plain letters
+    goes straight to the library's merge model, since normalizing and splitting it changes
+    no more than its case and the library's spelling of its bytes.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.whole = Tokenizer.from_file(tokenizer_file)
+        self.model = self.whole.model
+        normal, split = self.whole.normalizer, self.whole.pre_tokenizer
+        self.lowers = normal is not None and normal.normalize_str("AZÉ") == "azé"
+        self.special = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
+        letters = [chr(c) for c in range(256) if chr(c).isalpha() and chr(c).lower() == chr(c) and c not in (170, 181, 186)]
+        spelled = {c: split.pre_tokenize_str(c) for c in letters} if self.lowers and split else {}
+        joined = split.pre_tokenize_str("".join(letters)) if spelled else []
+        # Only if letters are spelled one by one and never split apart.
+        plain = [s for (s, _), in spelled.values()] if all(len(x) == 1 for x in spelled.values()) else []
+        self.spelling = str.maketrans(dict(zip(letters, plain))) if [x[0] for x in joined] == ["".join(plain)] else None
+        self.words_of = re.compile(_WORDS).findall
+        self.is_plain = re.compile(_LETTERS).fullmatch
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if self.spelling and self.is_plain(word):
+            tokens = self.model.tokenize(word.decode().lower().translate(self.spelling))
+            return array("i", [t.id for t in tokens]).tobytes()
+        return array("i", self.whole.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        """The text's ids as 32-bit integers."""
+        if self.lowers:  # then case makes no difference but to special tokens
+            lowered = text.lower()
+            text = text if any(s in lowered for s in self.special) else lowered
+        words, known = self.words_of(text), self.known
+        try:
+            return b"".join(map(known.__getitem__, words))
+        except KeyError:
+            if len(known) > REMEMBERED:
+                known.clear()
+            for word in words:
+                if word not in known:
+                    known[word] = self._encode_word(word)
+            return b"".join(map(known.__getitem__, words))
+
+
+#: A worker process keeps its encoder, and the words it knows, from task to task.
+_encoder = lru_cache(maxsize=1)(WordEncoder)
 
 
 def add_tokens(
@@ -105,37 +146,17 @@ def add_tokens(
     """``docs`` with ``ids`` (array<int>): whole texts encoded by a file of the tokenizers
     library whose words end at white space, without special tokens; ``end_id`` is appended.
 
-    Words between white space are encoded once and remembered.  Null reads as empty.
+    Null reads as empty.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     name = os.path.basename(tokenizer_file)
 
     def start():
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-        lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("AZ") == "az"
-        special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        encode = _encoder(SparkFiles.get(name)).encode
         end = b"" if end_id is None else np.int32(end_id).tobytes()
-        known: dict[bytes, bytes] = {}
-        words_of = re.compile(_WORDS).findall
 
         def compute(texts: list[bytes]) -> list:
-            out = []
-            for text in texts:
-                if lowers:  # then case makes no difference but to special tokens
-                    lowered = text.lower()
-                    text = text if any(s in lowered for s in special) else lowered
-                words = words_of(text)
-                try:
-                    ids = b"".join(map(known.__getitem__, words))
-                except KeyError:
-                    new = [w for w in dict.fromkeys(words) if w not in known]
-                    known.update(_encode_words(tokenizer, new))
-                    ids = b"".join(map(known.__getitem__, words))
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                out.append(ids + end)
+            out = [encode(text) + end for text in texts]
             return [ragged(np.frombuffer(b"".join(out), np.int32), [len(x) // 4 for x in out])]
 
         return compute
