@@ -16,6 +16,7 @@ import re
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -119,18 +120,16 @@ class PieceVocabulary:
         known = self.known
         stretches_of = re.compile(self.pattern).findall
         split = [stretches_of((self.prefix + t).replace(" ", _SPACE)) if t else [] for t in texts]
-        encoded, corrected = [], []
-        for stretches in split:
-            new = [s for s in dict.fromkeys(stretches) if s not in known]
-            wrong = 0
-            for s, ids in zip(new, self._stretches.encode(new, num_threads=1) if new else []):
-                wrong += self.merge(s) != ids
-                known[s] = array("i", ids).tobytes()
-            encoded.append(b"".join(map(known.__getitem__, stretches)))
-            corrected.append(wrong)
-            if len(known) > REMEMBERED:
-                known.clear()
-        return encoded, corrected
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [s for s in dict.fromkeys(chain.from_iterable(split)) if s not in known]
+        wrong = set()
+        for s, ids in zip(new, self._stretches.encode(new, num_threads=1) if new else []):
+            if self.merge(s) != ids:
+                wrong.add(s)
+            known[s] = array("i", ids).tobytes()
+        encoded = [b"".join(map(known.__getitem__, stretches)) for stretches in split]
+        return encoded, [len(wrong.intersection(stretches)) if wrong else 0 for stretches in split]
 
 
 #: A worker process keeps its vocabulary, and the stretches it knows, from task to task.
