@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.batches import WORD, ragged, slices, texts
+from keelson.llm.batches import WORD, slices, texts
 from keelson.session import materialize
 
 #: Test texts searched for in one pass; larger sets take more passes over the index.
@@ -36,14 +36,15 @@ class _Numbers(dict):
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per shard: its documents with the positions where they end, its terms, and
     the positions of each term in turn (``term_ends`` says where a term's list ends).
+    Numbers are stored as 32-bit integers, and terms with spaces between them.
 
     Words have A-Z lower-cased and hold letters, digits and all non-ASCII characters.
     Null and empty texts are documents without words.
     """
     id_type = docs.schema[id_col].dataType
     schema = (
-        f"shard long, doc_ids array<{id_type.simpleString()}>, doc_ends array<int>, "
-        "terms array<binary>, term_ends array<int>, positions array<int>"
+        f"shard long, doc_ids array<{id_type.simpleString()}>, "
+        "doc_ends binary, terms binary, term_ends binary, positions binary"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,14 +57,17 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     words += map(numbers.__getitem__, words_of(text.lower()))
                     ends.append(len(words))
                 term = np.array(words, np.int32)
+                counts = np.bincount(term, minlength=len(numbers))
+                numeric = [np.array(ends), counts.cumsum(), np.argsort(term, kind="stable")]
+                doc_ends, term_ends, positions = (pa.array([x.astype("<i4").tobytes()]) for x in numeric)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([shard]),
                         pa.ListArray.from_arrays([0, part.num_rows], part.column(id_col)),
-                        pa.array([ends], pa.list_(pa.int32())),
-                        pa.array([list(numbers)], pa.list_(pa.binary())),
-                        ragged(np.bincount(term, minlength=len(numbers)).cumsum().astype(np.int32), [len(numbers)]),
-                        ragged(np.argsort(term, kind="stable").astype(np.int32), [len(term)]),
+                        doc_ends,
+                        pa.array([b" ".join(numbers)]),
+                        term_ends,
+                        positions,
                     ],
                     names=["shard", "doc_ids", "doc_ends", "terms", "term_ends", "positions"],
                 )
@@ -174,10 +178,11 @@ def find_passages(
             terms, windows, items = sent.value
             for batch in batches:
                 for i in range(batch.num_rows):
-                    row = {n: batch.column(n)[i].values for n in batch.schema.names if n != "shard"}
-                    shard = {n: row[n].to_numpy() for n in ("doc_ends", "term_ends", "positions")}
-                    shard["terms"] = row["terms"].to_pylist()
-                    n_docs, doc_ends = len(row["doc_ids"]), shard["doc_ends"]
+                    row = {n: batch.column(n)[i] for n in batch.schema.names}
+                    shard = {n: np.frombuffer(row[n].as_py(), "<i4") for n in ("doc_ends", "term_ends", "positions")}
+                    shard["terms"] = row["terms"].as_py().split()
+                    doc_ids, doc_ends = row["doc_ids"].values, shard["doc_ends"]
+                    n_docs = len(doc_ids)
                     opens = np.r_[0, doc_ends[:-1]]
                     marks = np.zeros(len(shard["positions"]) + 1, np.int32)
                     exact_items, near_items = [{} for _ in opens], [{} for _ in opens]
@@ -201,9 +206,9 @@ def find_passages(
                     offsets = np.r_[0, np.bincount(doc, minlength=n_docs).cumsum()].astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(np.full(n_docs, batch.column("shard")[i].as_py())),
+                            pa.array(np.full(n_docs, row["shard"].as_py())),
                             pa.array(np.arange(n_docs, dtype=np.int32)),
-                            row["doc_ids"],
+                            doc_ids,
                             pa.array((doc_ends - opens).astype(np.int32)),
                             pa.ListArray.from_arrays(pa.array(offsets), spans),
                             pa.array([sorted(x) for x in exact_items], pa.list_(pa.string())),
