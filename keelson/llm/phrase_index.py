@@ -107,7 +107,7 @@ def _search(shard: dict, terms: list[bytes], windows: np.ndarray, slop: int):
     """Yields (window number, starts of exact occurrences, places where its words are near)."""
     doc_ends, positions = shard["doc_ends"], shard["positions"]
     where = dict(zip(shard["terms"], range(len(shard["terms"]))))
-    ends = np.r_[0, shard["term_ends"]]
+    ends = np.r_[0, shard["term_ends"]].astype(np.int64)
     at = np.array([where.get(t, -1) for t in terms], np.int64)
     count = np.where(at >= 0, ends[at + 1] - ends[at], 0)
     used = np.where(windows >= 0, count[windows], np.iinfo(np.int64).max)

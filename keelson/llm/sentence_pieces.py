@@ -132,8 +132,10 @@ class PieceVocabulary:
         return encoded, [len(wrong.intersection(stretches)) if wrong else 0 for stretches in split]
 
 
-#: A worker process keeps its vocabulary, and the stretches it knows, from task to task.
-_vocabulary = lru_cache(maxsize=1)(PieceVocabulary)
+@lru_cache(maxsize=1)
+def _vocabulary(model_file: str) -> PieceVocabulary:
+    """A worker process keeps its vocabulary, and the stretches it knows, from task to task."""
+    return PieceVocabulary(model_file)
 
 
 def add_pieces(docs: DataFrame, model_file: str, text_col: str = "text", keep=None) -> DataFrame:

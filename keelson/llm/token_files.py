@@ -136,8 +136,10 @@ class WordEncoder:
             return b"".join(map(known.__getitem__, words))
 
 
-#: A worker process keeps its encoder, and the words it knows, from task to task.
-_encoder = lru_cache(maxsize=1)(WordEncoder)
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """A worker process keeps its encoder, and the words it knows, from task to task."""
+    return WordEncoder(tokenizer_file)
 
 
 def add_tokens(
