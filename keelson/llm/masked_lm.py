@@ -84,7 +84,7 @@ class Words(dict):
 
     def __missing__(self, word: bytes) -> int:
         code = self._code(CLASSES - 1, sum(map(self.letters.__getitem__, word)) + self.letters[256])
-        if len(self) < self.listed + 1_000_000:
+        if len(self) < self.listed + 300_000:
             self[word] = code
         return code
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from keelson.llm.batches import add_columns, ragged
 
 #: Stretches remembered in a task before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 #: Characters from which a stretch's agenda is a heap.
 _MANY_SYMBOLS = 100

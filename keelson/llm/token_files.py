@@ -35,7 +35,7 @@ SHARD_TOKENS = 1 << 20
 #: Bits of a bitmap per entry of its rank directory.
 RANK_BITS = 512
 #: Words remembered in a task before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 
 #: Letters up to a mark or white space, marks up to white space, or anything up to it.
 _MARKS = rb"!-/:-@\[-`{-~"

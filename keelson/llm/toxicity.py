@@ -25,12 +25,12 @@ LEAST_DOCUMENTS = 4
 
 
 class _Buckets(dict):
-    """Hashes terms, remembering up to a million of them."""
+    """Hashes terms, remembering up to a bound."""
 
     def __missing__(self, term: bytes) -> int:
         import xxhash
 
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         self[term] = bucket = xxhash.xxh3_64_intdigest(term) >> (64 - HASH_BITS)
         return bucket
