@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Text bytes handled at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: A word of UTF-8 text lower-cased by ``bytes.lower``, which changes A-Z only.
 WORD = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
