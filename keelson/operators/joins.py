@@ -108,7 +108,7 @@ def anti_join_keys(
     and the child is then filtered by a broadcast semi join when those keys fit.
     """
     keys = child.select(F.col(child_key).alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
-    parent_keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
+    parent_keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     missing = keys.join(parent_keys, F.col("_ck") == F.col("_pk"), "left_anti")
     missing = materialize(missing)
     return lookup_join(child, missing, child_key, "_ck", "left_semi", max_broadcast_rows)
@@ -122,13 +122,15 @@ def find_orphans(
 
     By default NULL keys are ignored on both sides.  With ``null_aware`` the result
     is that of SQL ``fk NOT IN (SELECT pk FROM parent)``: empty as soon as the parent
-    has a NULL key, and never containing a NULL child key.
+    has a NULL key, all rows when it has no rows, and otherwise without NULL child keys.
     """
     if not null_aware:
         return anti_join_keys(child, fk, parent, pk, max_broadcast_rows)
     parent_has_null = parent.where(F.col(pk).isNull()).limit(1).count() > 0
     if parent_has_null:
         return child.limit(0)
+    if parent.isEmpty():
+        return child
     return anti_join_keys(child, fk, parent, pk, max_broadcast_rows)
 
 

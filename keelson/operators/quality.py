@@ -65,7 +65,7 @@ def padded_check(cols: Sequence[str], report: Sequence[str] = (), leading_only:
     ``leading_only`` only leading spaces count, as when text comparison ignores
     trailing spaces."""
     if leading_only:
-        return RowCheck(lambda: any_of([F.col(c).startswith(" ") for c in cols]), tuple(report))
+        return RowCheck(lambda: any_of([F.rtrim(F.col(c)) != F.trim(F.col(c)) for c in cols]), tuple(report))
     return RowCheck(lambda: any_of([is_padded(c) for c in cols]), tuple(report))
 
 

@@ -33,7 +33,7 @@ from keelson.operators.model import latest_per_key, with_next_value
 
 def load_stamp(loaded_at: dt.datetime) -> Column:
     """The run's load timestamp as a literal, so every row of a run carries the same value."""
-    return F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz").alias("dwh_create_date")
+    return F.lit(loaded_at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz").alias("dwh_create_date")
 
 
 def clean_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:

@@ -18,7 +18,7 @@ from keelson.sources.schemas import BRONZE_DDL, MAX_TEXT_LENGTH, schema_of
 
 SALES_FIELDS = schema_of(BRONZE_DDL["crm_sales_details"]).fields
 HEADER = ",".join(f.name for f in SALES_FIELDS)
-_INTEGER = "^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def _field(i: int) -> Column:

@@ -43,9 +43,10 @@ def test_amount_and_price_repair(spark):
     assert got == [(r[3], r[4], r[5]) for r in REPAIRS]
 
 
-def test_repair_overflow_gives_null(spark):
+def test_repair_overflow_is_an_error(spark):
     df = spark.createDataFrame([(1, 2**30, 4)], "a int, q int, p int")
-    assert df.select(X.repaired_amount("a", "q", "p")).first()[0] is None
+    with pytest.raises(Exception, match="beyond the int range: 4294967296"):
+        df.select(X.repaired_amount("a", "q", "p")).collect()
 
 
 @pytest.mark.parametrize(
