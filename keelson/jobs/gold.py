@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.jobs.common import silver_tables
 from keelson.plans import gold as G
 from keelson.plans import reports as R
+from keelson.functions.expressions import remove_chars, strip_prefix
+from keelson.sources.tables import read_bronze_tables
 
 
 def _silver(spark, source_dir, as_of, loaded_at):
@@ -97,3 +99,29 @@ def gender_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.date |
 def customer_order_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """First and last order, distinct orders, lines and revenue per customer."""
     return R.customer_order_summary(_enriched(spark, source_dir, as_of))
+
+
+def monthly_sales_by_country(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Monthly revenue and distinct customers by customer country."""
+    return R.monthly_sales_by_country(_enriched(spark, source_dir, as_of))
+
+
+def product_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with the product version that was valid on the order date."""
+    s = _silver(spark, source_dir, None, None)
+    return R.product_version_sales(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each month's first orders come back, and what they spend."""
+    return R.customer_cohort_retention(_silver(spark, source_dir, None, None)["crm_sales_details"])
+
+
+def unmatched_customer_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer numbers missing from the CRM, the ERP demographics or the ERP locations."""
+    raw = read_bronze_tables(spark, source_dir, ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
+    return R.unmatched_customer_numbers(
+        raw["crm_cust_info"],
+        raw["erp_cust_az12"].withColumn("cid", strip_prefix("cid", "NAS")),
+        raw["erp_loc_a101"].withColumn("cid", remove_chars("cid", "-")),
+    )
