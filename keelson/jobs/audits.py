@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.jobs.common import run_date, silver_tables
 from keelson.operators.quality import preview
 from keelson.plans import audits as A
+from keelson.session import checkpoint_dir
 from keelson.sources.tables import read_bronze, read_bronze_tables
 
 
@@ -234,20 +236,20 @@ def sales_unknown_products(spark, source_dir):
 
 def bronze_audit_suite(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                        out_dir: str | None = None) -> DataFrame:
-    """Rows returned by every bronze audit.  With ``out_dir`` the offending rows of
-    each audit are also written there."""
+    """Rows returned by every bronze audit.  The offending rows themselves are kept in the
+    new folder ``out_dir``, by default in the checkpoint folder."""
     return _suite(spark, A.BRONZE_CHECKS, read_bronze_tables(spark, source_dir), run_date(as_of), out_dir)
 
 
 def silver_quality_suite(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                          out_dir: str | None = None) -> DataFrame:
-    """Rows returned by every silver quality check.  Checks report; they stop nothing."""
+    """Rows returned by every silver quality check, kept as those of the bronze audits are.
+    Checks report; they stop nothing."""
     as_of = run_date(as_of)
     return _suite(spark, A.SILVER_CHECKS, silver_tables(spark, source_dir, as_of), as_of, out_dir)
 
 
 def _suite(spark, checks, tables, as_of, out_dir):
-    if out_dir is None:
-        return A.count_checks(checks, tables, as_of)
+    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/checks-{uuid.uuid4().hex}"
     counts = A.write_check_results(checks, tables, as_of, out_dir)
     return spark.createDataFrame(counts, "check_name string, result_rows bigint")

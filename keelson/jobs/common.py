@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.plans import silver as S
-from keelson.sources.tables import read_bronze, read_bronze_tables
+from keelson.session import checkpoint_dir
+from keelson.sources.schemas import BRONZE_TABLES
+from keelson.sources.store import TableStore
+from keelson.sources.tables import read_bronze
 
 
 def run_date(as_of: dt.date | None) -> dt.date:
@@ -31,15 +37,33 @@ def silver_table(
     return S.clean_table(name, bronze_df, as_of, loaded_at)
 
 
+class SilverTables(Mapping):
+    """The silver tables of a folder by name; each is prepared when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date, loaded_at: dt.datetime):
+        self._build = cache(lambda name: silver_table(bronze(spark, source_dir, name), name, as_of, loaded_at))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in BRONZE_TABLES:
+            raise KeyError(name)
+        return self._build(name)
+
+    def __iter__(self):
+        return iter(BRONZE_TABLES)
+
+    def __len__(self):
+        return len(BRONZE_TABLES)
+
+
 def silver_tables(
-    spark: SparkSession,
-    source_dir: str,
-    as_of: dt.date | None = None,
-    loaded_at: dt.datetime | None = None,
-) -> dict[str, DataFrame]:
-    """All six silver tables, lazily, from the bronze tables in ``source_dir``."""
-    as_of, loaded_at = run_date(as_of), run_time(loaded_at)
-    return {
-        n: silver_table(df, n, as_of, loaded_at)
-        for n, df in read_bronze_tables(spark, source_dir).items()
-    }
+    spark: SparkSession, source_dir: str, as_of: dt.date | None = None, loaded_at: dt.datetime | None = None
+) -> SilverTables:
+    """The six silver tables computed from the bronze tables in ``source_dir``."""
+    return SilverTables(spark, source_dir, run_date(as_of), run_time(loaded_at))
+
+
+def warehouse_store(spark: SparkSession, warehouse: str | None) -> TableStore:
+    """The store at ``warehouse``, or a new one in the session's shared checkpoint
+    folder when no location is given."""
+    root = warehouse or f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex[:10]}"
+    return TableStore(spark, root)

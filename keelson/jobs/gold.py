@@ -10,6 +10,7 @@ from keelson.jobs.common import silver_tables
 from keelson.plans import gold as G
 from keelson.plans import reports as R
 from keelson.functions.expressions import remove_chars, strip_prefix
+from keelson.session import materialize
 from keelson.sources.tables import read_bronze_tables
 
 
@@ -29,15 +30,32 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
-def _enriched(spark, source_dir, as_of=None) -> DataFrame:
+def _dimension_rows(s) -> tuple[DataFrame, DataFrame]:
+    """Products and customers without keys.  They are stored first: Spark then knows their
+    real size, and a small one spares the sales lines a shuffle."""
+    return (
+        materialize(G.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])),
+        materialize(G.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])),
+    )
+
+
+def _sales_lines(spark, source_dir, as_of=None) -> DataFrame:
+    """Sales lines with the attributes of their product and customer."""
     s = _silver(spark, source_dir, as_of, None)
-    star = G.build_star(s)
-    return star["_enriched"]
+    return G.sales_with_dimensions(s["crm_sales_details"], *_dimension_rows(s))
+
+
+def _keyed_sales_lines(spark, source_dir, as_of=None) -> DataFrame:
+    """The same with customer keys, for reports that return them."""
+    s = _silver(spark, source_dir, as_of, None)
+    products = materialize(G.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
+    customers = G.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return G.sales_with_dimensions(s["crm_sales_details"], products, customers)
 
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Every cleaned sales line with product and customer surrogate keys."""
-    return G.fact_sales(_enriched(spark, source_dir, as_of))
+    return G.build_star(_silver(spark, source_dir, as_of, None))["fact_sales"]
 
 
 def fact_sales_unresolved_keys(
@@ -45,35 +63,34 @@ def fact_sales_unresolved_keys(
 ) -> DataFrame:
     """Cleaned sales lines whose product or customer has no current dimension row."""
     s = _silver(spark, source_dir, as_of, None)
-    dp = G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    dc = G.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    return G.unresolved_sales_keys(s["crm_sales_details"], dp, dc)
+    return G.unresolved_sales_keys(s["crm_sales_details"], *_dimension_rows(s))
 
 
 def current_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of current products in each category of the product dimension."""
-    return R.products_per_category(dim_products(spark, source_dir))
+    s = _silver(spark, source_dir, None, None)
+    return R.products_per_category(G.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
 
 
 def revenue_by_country_category(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Revenue, quantity and lines by customer country and product category."""
-    return R.revenue_by_country_category(_enriched(spark, source_dir, as_of))
+    return R.revenue_by_country_category(_sales_lines(spark, source_dir, as_of))
 
 
 def monthly_sales_by_product_line(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Monthly revenue, quantity and distinct orders per product line."""
-    return R.monthly_sales_by_product_line(_enriched(spark, source_dir, as_of))
+    return R.monthly_sales_by_product_line(_sales_lines(spark, source_dir, as_of))
 
 
 def top_customers_by_revenue(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None, n: int = 100
 ) -> DataFrame:
     """The top ``n`` customers by total sales amount."""
-    return R.top_customers_by_revenue(_enriched(spark, source_dir, as_of), n)
+    return R.top_customers_by_revenue(_keyed_sales_lines(spark, source_dir, as_of), n)
 
 
 def customer_join_fanout(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -98,12 +115,12 @@ def gender_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.date |
 
 def customer_order_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """First and last order, distinct orders, lines and revenue per customer."""
-    return R.customer_order_summary(_enriched(spark, source_dir, as_of))
+    return R.customer_order_summary(_keyed_sales_lines(spark, source_dir, as_of))
 
 
 def monthly_sales_by_country(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Monthly revenue and distinct customers by customer country."""
-    return R.monthly_sales_by_country(_enriched(spark, source_dir, as_of))
+    return R.monthly_sales_by_country(_sales_lines(spark, source_dir, as_of))
 
 
 def product_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:

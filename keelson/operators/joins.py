@@ -1,17 +1,7 @@
-"""Joins that stay fast when one side is large and some keys are hot.
+"""Joins between a table and its lookups, and searches for keys without a partner.
 
-``lookup_join`` enriches a large table from a lookup:
-
-* When the lookup is small (its row count measured under a bound), it is broadcast
-  and the large side is never shuffled.
-* Otherwise the join is shuffled on the key plus a salt.  Hot keys of the large side
-  are found from a sample; each hot key's rows are spread over several salt values in
-  proportion to its share, and only the lookup rows of hot keys are replicated, once
-  per salt.  The replication is bounded by the number of shuffle partitions.
-
-``anti_join_keys`` finds rows whose key has no partner by deduplicating the keys
-first (combined map-side), so the large side is only filtered, never shuffled whole,
-whenever the set of unmatched keys fits a broadcast.
+They are plain joins: Spark broadcasts a side below its size limit, and splits hot keys of
+larger joins at run time (``spark.sql.adaptive.skewJoin``).
 """
 
 from __future__ import annotations
@@ -19,126 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.session import (
-    DEFAULT_MAX_BROADCAST_ROWS,
-    broadcast_if_small,
-    materialize,
-    shuffle_partitions,
-)
-
-# Rows to sample from the large side when looking for hot keys.
-_SAMPLE_ROWS = 1_000_000
-
 
-def hot_keys(df: DataFrame, key: str, partitions: int, seed: int = 17) -> DataFrame:
-    """Keys holding more than half a partition's fair share of ``df``, with the number
-    of salt values each needs (``_hk``, ``_hs``).  At most ``2 * partitions`` rows."""
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], f"_hk {df.schema[key].dataType.simpleString()}, _hs int")
-    fraction = min(1.0, _SAMPLE_ROWS / total)
-    sample = df.select(F.col(key).alias("_hk")).where(F.col("_hk").isNotNull())
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=seed)
-    sampled = max(1.0, total * fraction)
-    threshold = sampled / (2.0 * partitions)
-    counts = sample.groupBy("_hk").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > threshold)
-    salts = F.least(
-        F.lit(partitions), F.ceil(F.col("_c") * F.lit(2.0 * partitions) / F.lit(sampled))
-    ).cast("int")
-    return materialize(counts.select("_hk", F.greatest(salts, F.lit(2)).alias("_hs")))
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: str,
-    small_key: str,
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """``big`` joined to ``small`` on ``big[big_key] == small[small_key]``.
-
-    Returns all columns of both sides (only ``big``'s for semi and anti joins); key
-    column names must differ between sides.  ``how`` is ``left``, ``inner``,
-    ``left_semi`` or ``left_anti``: in each, a row of ``big`` meets every ``small`` row
-    of its key once, because a hot key's lookup rows are present under every salt.
-    """
-    lookup, is_small = broadcast_if_small(small, max_broadcast_rows)
-    if is_small:
-        return big.join(lookup, F.col(big_key) == F.col(small_key), how)
-    parts = shuffle_partitions(big.sparkSession)
-    hot = hot_keys(big, big_key, parts)
-    # hot has at most 2 * parts rows: a proven broadcast bound.
-    salted_big = big.join(F.broadcast(hot), F.col(big_key) == F.col("_hk"), "left")
-    # Salts come from the row's position, not its values, so even exact copies of a
-    # hot row spread evenly.  Any salt is correct: a hot key's lookup rows exist
-    # under every salt.  A NULL key never matches, so its rows are spread too.
-    position = F.monotonically_increasing_id()
-    salted_big = salted_big.withColumn(
-        "_salt_l",
-        F.when(F.col(big_key).isNull(), F.pmod(position, F.lit(parts)))
-        .when(F.col("_hs").isNotNull(), F.pmod(position, F.col("_hs")))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    ).drop("_hk", "_hs")
-    salted_small = small.join(F.broadcast(hot), F.col(small_key) == F.col("_hk"), "left")
-    salted_small = salted_small.withColumn(
-        "_salt_r", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_hs"), F.lit(1)) - 1))
-    ).drop("_hk", "_hs")
-    joined = salted_big.join(
-        salted_small,
-        (F.col(big_key) == F.col(small_key)) & (F.col("_salt_l") == F.col("_salt_r")),
-        how,
-    )
-    return joined.drop("_salt_l", "_salt_r")
-
-
-def anti_join_keys(
-    child: DataFrame,
-    child_key: str,
-    parent: DataFrame,
-    parent_key: str,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def anti_join_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose non-NULL key equals no non-NULL key of ``parent``.
 
-    NULL keys on either side are ignored rather than emptying the result.  The child
-    keys are deduplicated first, unmatched keys found on the (small) distinct sets,
-    and the child is then filtered by a broadcast semi join when those keys fit.
+    Parent keys are deduplicated before they are shuffled, so a key that most parent rows
+    share costs no more than any other.
     """
-    keys = child.select(F.col(child_key).alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
-    parent_keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    missing = keys.join(parent_keys, F.col("_ck") == F.col("_pk"), "left_anti")
-    missing = materialize(missing)
-    return lookup_join(child, missing, child_key, "_ck", "left_semi", max_broadcast_rows)
+    parents = parent.select(F.col(parent_key).alias("_pk")).where("_pk is not null").distinct()
+    return child.where(F.col(child_key).isNotNull()).join(parents, F.col(child_key) == F.col("_pk"), "left_anti")
 
 
-def find_orphans(
-    child: DataFrame, fk: str, parent: DataFrame, pk: str, null_aware: bool = False,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def find_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, null_aware: bool = False) -> DataFrame:
     """Child rows whose key matches no parent key.
 
     By default NULL keys are ignored on both sides.  With ``null_aware`` the result
     is that of SQL ``fk NOT IN (SELECT pk FROM parent)``: empty as soon as the parent
     has a NULL key, all rows when it has no rows, and otherwise without NULL child keys.
     """
-    if not null_aware:
-        return anti_join_keys(child, fk, parent, pk, max_broadcast_rows)
-    parent_has_null = parent.where(F.col(pk).isNull()).limit(1).count() > 0
-    if parent_has_null:
-        return child.limit(0)
-    if parent.isEmpty():
-        return child
-    return anti_join_keys(child, fk, parent, pk, max_broadcast_rows)
+    if null_aware:
+        if parent.where(F.col(pk).isNull()).limit(1).count():
+            return child.limit(0)
+        if parent.isEmpty():
+            return child
+    return anti_join_keys(child, fk, parent, pk)
 
 
 def find_unreferenced(
-    dim: DataFrame, key_expr: Column, fact: DataFrame, fk: str, null_aware: bool = False,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    dim: DataFrame, key_expr: Column, fact: DataFrame, fk: str, null_aware: bool = False
 ) -> DataFrame:
     """Dimension rows whose computed key ``key_expr`` appears in no fact row."""
-    keyed = dim.withColumn("_dim_key", key_expr)
-    out = find_orphans(keyed, "_dim_key", fact, fk, null_aware, max_broadcast_rows)
-    return out.drop("_dim_key")
+    return find_orphans(dim.withColumn("_dim_key", key_expr), "_dim_key", fact, fk, null_aware).drop("_dim_key")

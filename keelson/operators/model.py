@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,8 +129,7 @@ def assign_surrogate_key(
     range, and numbered with ``monotonically_increasing_id`` (partition index in the
     high bits, position in the low bits).  That layout is materialized once so the
     per-range row counts and the rows agree; a running sum over the (at most
-    ``buckets``) counts gives each range its offset, which is broadcast back.  Only
-    one shuffle touches the data.  Pass every column in ``order_by`` (the caller adds
+    ``buckets``) counts gives each range its offset.  Only one shuffle touches the data.  Pass every column in ``order_by`` (the caller adds
     tie-breakers) so that a hot leading key still spreads over several ranges.
     """
     spark = df.sparkSession
@@ -143,19 +143,10 @@ def assign_surrogate_key(
     tagged = materialize(ordered.withColumn("_sk_pos", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_sk_pos"), _PARTITION_SHIFT)
     local = F.col("_sk_pos").bitwiseAND((1 << _PARTITION_SHIFT) - 1)
-    counts = tagged.groupBy(part.alias("_sk_part")).agg(F.count(F.lit(1)).alias("_sk_n"))
-    offsets = counts.select(
-        "_sk_part",
-        F.coalesce(
-            F.sum("_sk_n").over(
-                Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_sk_offset"),
-    )
-    # offsets has at most one row per range partition, a proven bound.
-    keyed = tagged.join(F.broadcast(offsets), part == F.col("_sk_part"), "left")
-    return keyed.select(
-        (F.col("_sk_offset") + local + 1).cast("long").alias(name),
+    # One count per range partition comes to the driver, never more than ``buckets``.
+    counts = dict(tagged.groupBy(part).count().collect())
+    starts = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0)))]
+    return tagged.select(
+        (F.lit(starts)[part.cast("int")] + local + 1).cast("long").alias(name),
         *[F.col(c) for c in df.columns],
     )

@@ -1,18 +1,16 @@
 """The bronze audit and the silver quality checks, and the suites that run them.
 
 Every check is named and reads a dict of tables (``bronze`` or ``silver``).  Row-level
-checks are :class:`~keelson.operators.quality.RowCheck` filters; a suite counts all
-row checks of one table in a single scan with ``count_if``, and counts every other
-check with one aggregate, all in one Spark job.  When an output folder is given the
-suite also writes each check's offending rows there for inspection.
+checks are :class:`~keelson.operators.quality.RowCheck` filters; a suite runs all row
+checks of one table in a single scan, and keeps the offending rows of every check for
+inspection.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -201,8 +199,6 @@ def unknown_sales_products(bronze_sales: DataFrame, bronze_products: DataFrame)
     (ignoring case and trailing spaces), with the number of lines carrying each.
     Lines are counted per exact text first (combined map-side), so only distinct
     numbers reach the anti join."""
-    from keelson.operators.joins import lookup_join
-
     per_key = (
         bronze_sales.where(F.col("sls_prd_key").isNotNull())
         .groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("lines"))
@@ -210,41 +206,30 @@ def unknown_sales_products(bronze_sales: DataFrame, bronze_products: DataFrame)
     )
     numbers = bronze_products.select(match_key(product_number("prd_key")).alias("_pn")).where(
         F.col("_pn").isNotNull()).distinct()
-    return lookup_join(per_key, numbers, "_sk", "_pn", "left_anti").select("sls_prd_key", "lines")
-
-
-def count_checks(checks, tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
-    """``check_name``, ``result_rows`` for every check, computed in one job.  Row
-    checks of one table share a single scan of it."""
-    frames = []
-    by_table: dict[str, list[Check]] = {}
-    for c in checks:
-        if c.row is not None:
-            by_table.setdefault(c.table, []).append(c)
-        else:
-            n = c.run(tables, as_of).agg(F.count(F.lit(1)).alias("result_rows"))
-            frames.append(n.select(F.lit(c.name).alias("check_name"), "result_rows"))
-    for table, row_checks in by_table.items():
-        counts = tables[table].agg(*[
-            F.count_if(F.coalesce(c.row.predicate(), F.lit(False))).alias(c.name) for c in row_checks
-        ])
-        packed = F.array(*[
-            F.struct(F.lit(c.name).alias("check_name"), F.col(c.name).cast("long").alias("result_rows"))
-            for c in row_checks
-        ])
-        frames.append(counts.select(F.explode(packed).alias("_c")).select("_c.*"))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return per_key.join(numbers, F.col("_sk") == F.col("_pn"), "left_anti").select("sls_prd_key", "lines")
 
 
 def write_check_results(
-    checks, tables: dict[str, DataFrame], as_of: dt.date, out_dir: str
+    checks, tables: Mapping[str, DataFrame], as_of: dt.date, out_dir: str
 ) -> list[tuple[str, int]]:
-    """Writes each check's offending rows to ``{out_dir}/{check_name}`` (Parquet,
-    replacing an earlier run's) and returns the row counts observed during the writes."""
-    results = []
+    """Writes the offending rows of all checks to the new folder ``out_dir`` and returns the
+    number of rows of each check, counted during the writes.
+
+    Row checks of one table share a single scan of it: whole rows go to
+    ``{table}/check_name=...``.  Every other check's result goes to ``{check_name}``.
+    """
+    out_dir, counts, by_table = out_dir.rstrip("/"), {}, {}
     for c in checks:
-        obs = Observation(c.name)
-        df = c.run(tables, as_of).observe(obs, F.count(F.lit(1)).alias("n"))
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{c.name}")
-        results.append((c.name, int(obs.get["n"])))
-    return results
+        if c.row is not None:
+            by_table.setdefault(c.table, {})[c.name] = F.coalesce(c.row.predicate(), F.lit(False))
+            continue
+        seen = Observation(c.name)
+        c.run(tables, as_of).observe(seen, F.count(F.lit(1)).alias(c.name)).write.parquet(f"{out_dir}/{c.name}")
+        counts |= seen.get
+    for table, failed in by_table.items():
+        seen = Observation(table)
+        names = F.array_compact(F.array(*[F.when(bad, name) for name, bad in failed.items()]))
+        rows = tables[table].observe(seen, *[F.count(F.when(bad, 1)).alias(name) for name, bad in failed.items()])
+        rows.withColumn("check_name", F.explode(names)).write.partitionBy("check_name").parquet(f"{out_dir}/{table}")
+        counts |= seen.get
+    return [(c.name, int(counts[c.name])) for c in checks]

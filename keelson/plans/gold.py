@@ -8,13 +8,13 @@ several range partitions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.expressions import match_key, prefer_source
-from keelson.operators.joins import lookup_join
 from keelson.operators.model import assign_surrogate_key
-from keelson.session import DEFAULT_MAX_BROADCAST_ROWS
 
 DIM_CUSTOMER_COLUMNS = (
     "customer_id", "customer_number", "first_name", "last_name", "country",
@@ -34,12 +34,7 @@ def _asc(names) -> list[Column]:
     return [F.col(n).asc_nulls_first() for n in names]
 
 
-def customers_with_erp(
-    customers: DataFrame,
-    demographics: DataFrame,
-    locations: DataFrame | None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def customers_with_erp(customers: DataFrame, demographics: DataFrame, locations: DataFrame | None) -> DataFrame:
     """Silver customers left-joined to every matching demographics row and (when given)
     every matching location row; text keys match ignoring case and trailing spaces.
     Unmatched customers keep one row; repeated matches multiply rows."""
@@ -47,23 +42,17 @@ def customers_with_erp(
     d = demographics.select(
         match_key("cid").alias("_dk"), F.col("bdate"), F.col("gen").alias("erp_gen")
     )
-    joined = lookup_join(c, d, "_ck", "_dk", "left", max_broadcast_rows)
+    joined = c.join(d, F.col("_ck") == F.col("_dk"), "left")
     if locations is not None:
         loc = locations.select(match_key("cid").alias("_lk"), F.col("cntry"))
-        joined = lookup_join(joined, loc, "_ck", "_lk", "left", max_broadcast_rows)
+        joined = joined.join(loc, F.col("_ck") == F.col("_lk"), "left")
     return joined
 
 
-def dim_customers(
-    customers: DataFrame,
-    demographics: DataFrame,
-    locations: DataFrame,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """One customer view across CRM and ERP, keyed 1..N in ``customer_id`` order.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """One customer view across CRM and ERP, the customer dimension without its key.
     ``country`` is NULL without a location row; gender prefers CRM, then ERP."""
-    joined = customers_with_erp(customers, demographics, locations, max_broadcast_rows)
-    attrs = joined.select(
+    return customers_with_erp(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -74,27 +63,27 @@ def dim_customers(
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return assign_surrogate_key(attrs, _asc(DIM_CUSTOMER_COLUMNS), "customer_key")
 
 
-def current_products_with_category(
-    products: DataFrame, categories: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-) -> DataFrame:
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """:func:`customer_rows`, keyed 1..N in ``customer_id`` order."""
+    rows = customer_rows(customers, demographics, locations)
+    return assign_surrogate_key(rows, _asc(DIM_CUSTOMER_COLUMNS), "customer_key")
+
+
+def current_products_with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (open end date) left-joined to every matching category
     row; ids match ignoring case and trailing spaces."""
     current = products.where(F.col("prd_end_dt").isNull()).withColumn("_pk", match_key("cat_id"))
     cats = categories.select(
         match_key("id").alias("_ck"), "cat", "subcat", F.col("maintenance").alias("_maint")
     )
-    return lookup_join(current, cats, "_pk", "_ck", "left", max_broadcast_rows)
+    return current.join(cats, F.col("_pk") == F.col("_ck"), "left")
 
 
-def dim_products(
-    products: DataFrame, categories: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Current products with their category, keyed 1..N by (start date, product number)."""
-    joined = current_products_with_category(products, categories, max_broadcast_rows)
-    attrs = joined.select(
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current products with their category, the product dimension without its key."""
+    return current_products_with_category(products, categories).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -106,78 +95,61 @@ def dim_products(
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """:func:`product_rows`, keyed 1..N by (start date, product number)."""
     order = ["start_date", "product_number"] + [
         c for c in DIM_PRODUCT_COLUMNS if c not in ("start_date", "product_number")
     ]
-    return assign_surrogate_key(attrs, _asc(order), "product_key")
-
-
-def fact_sales_enriched(
-    sales: DataFrame,
-    products_dim: DataFrame,
-    customers_dim: DataFrame,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Every silver sales line with the surrogate keys of the matching current
-    dimension rows, plus the dimension attributes reports need (country, customer id
-    and number, category, product line), taken from the same matched rows.  A miss
-    keeps the line with NULLs; several matches multiply it."""
-    prod = products_dim.select(
+    return assign_surrogate_key(product_rows(products, categories), _asc(order), "product_key")
+
+
+def sales_with_dimensions(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every silver sales line with the matching rows' attributes that reports need, and
+    their surrogate keys where ``products`` and ``customers`` have them.  A miss keeps the
+    line with NULLs; several matches multiply it."""
+    prod = products.select(
         match_key("product_number").alias("_dpk"),
-        "product_key", "category", "product_line",
+        *[c for c in ("product_key", "product_id", "category", "product_line") if c in products.columns],
     )
-    cust = customers_dim.select(
+    cust = customers.select(
         F.col("customer_id").alias("_dck"),
-        "customer_key", "customer_id", "customer_number", "country",
+        *[c for c in ("customer_key", "customer_id", "customer_number", "country") if c in customers.columns],
+    )
+    joined = sales.join(prod, match_key("sls_prd_key") == F.col("_dpk"), "left").join(
+        cust, F.col("sls_cust_id") == F.col("_dck"), "left"
     )
-    s = sales.withColumn("_spk", match_key("sls_prd_key"))
-    with_prod = lookup_join(s, prod, "_spk", "_dpk", "left", max_broadcast_rows)
-    with_cust = lookup_join(with_prod, cust, "sls_cust_id", "_dck", "left", max_broadcast_rows)
-    return with_cust.select(
+    return joined.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-        "customer_id", "customer_number", "country", "category", "product_line",
+        *prod.columns[1:],
+        *cust.columns[1:],
     )
 
 
-def fact_sales(enriched: DataFrame) -> DataFrame:
-    """The published fact: the nine fact columns of :func:`fact_sales_enriched`."""
-    return enriched.select(*FACT_COLUMNS)
+def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """Every silver sales line with the keys of its current product and customer."""
+    return sales_with_dimensions(sales, products_dim, customers_dim).select(*FACT_COLUMNS)
 
 
-def unresolved_sales_keys(
-    sales: DataFrame,
-    products_dim: DataFrame,
-    customers_dim: DataFrame,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def unresolved_sales_keys(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Silver sales lines (repeats included, each once) whose product or customer has
     no current dimension row; ``missing`` is 'product', 'customer' or 'both'.
     Matching is against the distinct dimension keys, so nothing multiplies."""
-    pk = products_dim.select(match_key("product_number").alias("_dpk")).distinct()
-    pk = pk.withColumn("_p_hit", F.lit(True))
-    ck = customers_dim.select(F.col("customer_id").alias("_dck")).distinct()
-    ck = ck.withColumn("_c_hit", F.lit(True))
-    s = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id").withColumn(
-        "_spk", match_key("sls_prd_key")
+    pk = products.select(match_key("product_number").alias("_dpk")).distinct()
+    ck = customers.select(F.col("customer_id").alias("_dck")).distinct()
+    lines = sales.join(pk, match_key("sls_prd_key") == F.col("_dpk"), "left").join(
+        ck, F.col("sls_cust_id") == F.col("_dck"), "left"
     )
-    j = lookup_join(s, pk, "_spk", "_dpk", "left", max_broadcast_rows)
-    j = lookup_join(j, ck, "sls_cust_id", "_dck", "left", max_broadcast_rows)
-    no_p = F.col("_p_hit").isNull()
-    no_c = F.col("_c_hit").isNull()
-    missing = (
-        F.when(no_p & no_c, F.lit("both"))
-        .when(no_p, F.lit("product"))
-        .when(no_c, F.lit("customer"))
-    )
-    return j.where(no_p | no_c).select(
+    no_p, no_c = F.col("_dpk").isNull(), F.col("_dck").isNull()
+    missing = F.when(no_p & no_c, "both").when(no_p, "product").when(no_c, "customer")
+    return lines.where(no_p | no_c).select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),
         F.col("sls_cust_id").alias("customer_id"),
@@ -185,14 +157,9 @@ def unresolved_sales_keys(
     )
 
 
-def build_star(
-    silver: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-) -> dict[str, DataFrame]:
+def build_star(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The three gold tables from one silver snapshot.  Key assignment materializes
     each dimension once, so fact keys always point into exactly these rows."""
-    dc = dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], max_broadcast_rows
-    )
-    dp = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], max_broadcast_rows)
-    enriched = fact_sales_enriched(silver["crm_sales_details"], dp, dc, max_broadcast_rows)
-    return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact_sales(enriched), "_enriched": enriched}
+    dc = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    dp = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact_sales(silver["crm_sales_details"], dp, dc)}

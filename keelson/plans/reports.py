@@ -190,3 +190,18 @@ def unmatched_customer_numbers(customers: DataFrame, demographics: DataFrame, lo
         rows = own if rows is None else rows.unionByName(own)
     counts = rows.groupBy("customer_number").agg(*[F.sum(n).alias(n) for n in sources])
     return counts.where(F.least(*sources) == 0)
+
+
+def revenue_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines and revenue per order month in two states of silver sales, and the change.
+    Each state is summed per month first, so only months are compared."""
+    sides = []
+    for name, sales in (("before", before), ("after", after)):
+        months = sales.groupBy(F.trunc("sls_order_dt", "month").alias("month")).agg(
+            F.count(F.lit(1)).alias(f"lines_{name}"), F.sum(F.col("sls_sales").cast("long")).alias(f"revenue_{name}")
+        )
+        sides.append(months)
+    values = ["lines_before", "lines_after", "revenue_before", "revenue_after"]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("month")
+    totals = both.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in values])
+    return totals.withColumn("revenue_change", F.col("revenue_after") - F.col("revenue_before"))

@@ -1,4 +1,4 @@
-"""Session helpers: checkpoint folder, materialization and size-checked broadcast."""
+"""Session helpers: checkpoint folder and materialization."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Broadcast a lookup only when it holds at most this many rows (checked, not assumed).
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -54,15 +50,3 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-) -> tuple[DataFrame, bool]:
-    """Returns ``(df, True)`` with a broadcast hint when ``df`` has at most ``max_rows``
-    rows, else ``(df, False)`` for a shuffled join.  The row count is measured with a
-    bounded ``limit`` so a large side is never counted in full."""
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False

@@ -1,23 +1,11 @@
 """Continuous ingest of sales delta files into silver sales (Structured Streaming).
 
 Delivered files land in a folder as line records ``(file_name, line_no, line)``, one
-Parquet file per delivered file.  Each micro-batch parses its lines exactly as the
-batch ingest does, quarantines rejects, logs per-file counts and upserts the
-accepted rows into the stored silver sales table.
-
-A batch does not rewrite the table: it writes only its cleaned deltas as a new
-change layer of silver sales and publishes base plus layers in one commit.  Readers
-resolve the layers with the order-aware upsert (one scan of the base, filtered by a
-broadcast of the touched pairs when they fit).  Every ``compact_every`` layers the
-resolved table is written once as the new base, so the cost of a batch is its own
-size and the full rewrite is amortized over many batches.
+Parquet file per delivered file.  Each micro-batch is stored as a delivery, as the batch
+merge does (see :mod:`keelson.plans.deliveries`), so a batch costs its own size only.
 
 Restarts neither skip nor repeat a file: the stream's checkpoint records which files
-each batch read, and every side effect of a batch is keyed by its batch id (a
-re-run overwrites rather than appends) or idempotent (the upsert applies a delta
-only when it is later, in delivery order, than the delta that last wrote the pair).
-The same order check makes the final table independent of how files are grouped
-into batches or of the order in which batches see them, so it equals the batch merge.
+each batch read, and storing a batch again changes no result.
 """
 
 from __future__ import annotations
@@ -25,58 +13,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keelson.operators.merge import cleaned_deltas, latest_per_pair, resolve_changes
-from keelson.sources.extract_lines import accepted_rows, classify_lines, file_counts, rejected_lines
+from keelson.plans.deliveries import SALES, add_delivery, apply_deltas
 from keelson.sources.store import TableStore
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
-SALES = "crm_sales_details"
 
 
 def initialize_target(store: TableStore, start: DataFrame, run_id: str = "stream-start") -> None:
-    """Publishes ``start`` (silver sales) as the stream's target unless one exists."""
-    if store.has("silver", SALES):
-        return
-    if "_order" not in start.columns:
-        start = start.withColumn(
-            "_order",
-            F.lit(None).cast("struct<day:date,file_name:string,line_no:bigint>"),
-        )
-    store.commit("silver", {SALES: store.write("silver", SALES, start, run_id)}, run_id)
-
-
-def merge_batch(store: TableStore, batch: DataFrame, batch_id: int, compact_every: int = 16) -> None:
-    """Applies one micro-batch of delivered lines to the stored silver sales by
-    publishing its deltas as a change layer (and compacting every ``compact_every``
-    layers)."""
-    merged_at = dt.datetime.now().replace(microsecond=0)
-    classified = classify_lines(batch).persist()
-    try:
-        tag = f"batch={batch_id:012d}"
-        rejected_lines(classified).write.mode("overwrite").parquet(
-            f"{store.root}/_quarantine/stream/{SALES}/{tag}")
-        file_counts(classified).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{store.root}/_logs/stream_file_counts/{tag}")
-        deltas = latest_per_pair(cleaned_deltas(accepted_rows(classified), merged_at))
-        run_id = f"stream-{batch_id:012d}"
-        entry = store.entry("silver", SALES)
-        base = entry if isinstance(entry, str) else entry["base"]
-        changes = [] if isinstance(entry, str) else list(entry["changes"])
-        changes.append(store.write("silver", SALES, deltas, run_id))
-        store.commit("silver", {SALES: {"base": base, "changes": changes}}, run_id)
-        if len(changes) >= compact_every:
-            compact(store, run_id)
-    finally:
-        classified.unpersist()
-
-
-def compact(store: TableStore, run_id: str) -> None:
-    """Writes silver sales with every change layer applied as the new base."""
-    base, changes = store.read_parts("silver", SALES)
-    resolved = resolve_changes(base, changes)
-    store.commit("silver", {SALES: store.write("silver", SALES, resolved, f"{run_id}-compact")}, run_id)
+    """Publishes ``start`` (silver sales) as the target of deltas unless one exists."""
+    if not store.has("silver", SALES):
+        store.commit("silver", {SALES: store.write("silver", SALES, start, run_id)}, run_id)
 
 
 def start_stream(
@@ -87,24 +34,21 @@ def start_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    compact_every: int = 16,
 ):
     """Starts the stream and returns its ``StreamingQuery``.  With ``available_now``
     the query processes every file present and stops; otherwise it keeps polling."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing_dir)
-    writer = (
-        lines.writeStream.foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id, compact_every))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def store_batch(lines: DataFrame, batch_id: int) -> None:
+        add_delivery(store, lines, f"stream-{batch_id:012d}", dt.datetime.now().replace(microsecond=0))
+
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def current_sales(store: TableStore) -> DataFrame:
-    """The stream's target as published (base and change layers resolved), with the
-    silver sales columns only."""
-    base, changes = store.read_parts("silver", SALES)
-    return resolve_changes(base, changes).drop("_order")
+    """Silver sales with every delivered delta applied."""
+    return apply_deltas(store, store.read("silver", SALES))

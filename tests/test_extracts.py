@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from keelson.operators.merge import cleaned_deltas, upsert_sales
+from keelson.plans.deliveries import add_delivery, apply_deltas
 from keelson.plans.silver import clean_sales
 from keelson.sources.extract_lines import (
     HEADER,
@@ -15,6 +16,7 @@ from keelson.sources.extract_lines import (
     file_counts,
     rejected_lines,
 )
+from keelson.sources.store import TableStore
 
 from conftest import LOADED_AT
 
@@ -87,7 +89,7 @@ def _silver_start(spark):
 
 
 def _rows(df):
-    return sorted((tuple(r) for r in df.drop("_order").collect()), key=repr)
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_upsert_last_delta_wins_and_repeats_change_nothing(spark):
@@ -104,11 +106,10 @@ def test_upsert_last_delta_wins_and_repeats_change_nothing(spark):
     assert _rows(again) == got
 
 
-def test_upsert_is_independent_of_batch_order(spark):
+def test_upsert_is_independent_of_batch_order(spark, tmp_path):
     lines = _lines(spark)
-    accepted = accepted_rows(classify_lines(lines))
-    all_at_once = upsert_sales(_silver_start(spark), cleaned_deltas(accepted, LOADED_AT))
-    later = cleaned_deltas(accepted.where(F.col("file_name") == F2), LOADED_AT)
-    earlier = cleaned_deltas(accepted.where(F.col("file_name") == F1), LOADED_AT)
-    reversed_batches = upsert_sales(upsert_sales(_silver_start(spark), later), earlier)
-    assert _rows(reversed_batches) == _rows(all_at_once)
+    all_at_once = upsert_sales(_silver_start(spark), cleaned_deltas(accepted_rows(classify_lines(lines)), LOADED_AT))
+    store = TableStore(spark, str(tmp_path))
+    for i, name in enumerate((F2, F1)):
+        add_delivery(store, lines.where(F.col("file_name") == name), str(i), LOADED_AT)
+    assert _rows(apply_deltas(store, _silver_start(spark))) == _rows(all_at_once)

@@ -1,4 +1,4 @@
-"""Modeling operators: dedup, validity, surrogate keys and skew-aware joins."""
+"""Modeling operators: dedup, validity, surrogate keys and anti joins."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.operators.joins import anti_join_keys, lookup_join
+from keelson.operators.joins import anti_join_keys
 from keelson.operators.model import assign_surrogate_key, latest_per_key
 from keelson.plans.silver import clean_products
 
@@ -65,35 +65,11 @@ def test_surrogate_keys_empty_input(spark):
     assert assign_surrogate_key(df, [F.col("k")], "sk").count() == 0
 
 
-def _lookup_case(spark):
-    # One hot key (1) holding most rows, NULL keys, a key with two lookup rows (3),
-    # and a key with no lookup row (9).
-    big = spark.createDataFrame(
-        [(i, 1 if i % 4 else None) for i in range(400)] + [(1000 + i, 3) for i in range(5)]
-        + [(2000, 9)],
-        "id bigint, k bigint",
-    )
-    small = spark.createDataFrame([(1, "one"), (3, "three-a"), (3, "three-b"), (4, "four")],
-                                  "lk bigint, label string")
-    return big, small
-
-
-def test_lookup_join_salted_path_equals_broadcast_path(spark):
-    big, small = _lookup_case(spark)
-    broadcast = lookup_join(big, small, "k", "lk", "left")
-    salted = lookup_join(big, small, "k", "lk", "left", max_broadcast_rows=0)
-    a = sorted(tuple(r) for r in broadcast.select("id", "k", "label").collect())
-    b = sorted(tuple(r) for r in salted.select("id", "k", "label").collect())
-    assert a == b
-    assert len(a) == 300 + 100 + 10 + 1
-
-
 def test_anti_join_ignores_nulls(spark):
     child = spark.createDataFrame([(1,), (2,), (None,), (2,)], "fk bigint")
     parent = spark.createDataFrame([(1,), (None,)], "pk bigint")
     got = sorted(r[0] for r in anti_join_keys(child, "fk", parent, "pk").collect())
     assert got == [2, 2]
-    assert sorted(r[0] for r in anti_join_keys(child, "fk", parent, "pk", max_broadcast_rows=0).collect()) == [2, 2]
 
 
 def test_surrogate_keys_spread_exact_copies(spark):
@@ -106,13 +82,6 @@ def test_surrogate_keys_spread_exact_copies(spark):
     assert got == sorted(rows)
 
 
-def test_lookup_join_with_copies_of_a_hot_row(spark):
-    big = spark.createDataFrame([(1, "x")] * 500 + [(2, "y")] * 5, "k bigint, v string")
-    small = spark.createDataFrame([(1, "one"), (2, "two")], "lk bigint, label string")
-    out = lookup_join(big, small, "k", "lk", "left", max_broadcast_rows=0)
-    assert sorted((r.k, r.label) for r in out.collect()) == [(1, "one")] * 500 + [(2, "two")] * 5
-
-
 @pytest.mark.parametrize("buckets", [1, 4, 16])
 def test_next_value_matches_lead_with_hot_and_null_keys(spark, buckets):
     from pyspark.sql import Window

@@ -63,3 +63,11 @@ def test_orphans_as_not_in_of_no_rows(spark):
 def test_leading_spaces_only(spark):
     df = spark.createDataFrame([(" a",), ("a ",), ("  ",), ("a",)], "v string")
     assert [r.v for r in check_whitespace(df, ["v"], leading_only=True).collect()] == [" a"]
+
+
+def test_revenue_restatement(spark):
+    sales = lambda rows: spark.createDataFrame(rows, "sls_order_dt date, sls_sales int")
+    before = sales([(D(2024, 1, 5), 10), (D(2024, 1, 9), 5), (None, 3)])
+    after = sales([(D(2024, 1, 5), 10), (D(2024, 2, 9), 6), (None, None)])
+    got = {tuple(r) for r in R.revenue_restatement(before, after).collect()}
+    assert got == {(D(2024, 1, 1), 2, 1, 15, 10, -5), (D(2024, 2, 1), 0, 1, 0, 6, 6), (None, 1, 1, 3, 0, -3)}

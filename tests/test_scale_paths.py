@@ -1,15 +1,18 @@
-"""The plans that large inputs take (shuffled, salted joins and materialized key sets)
-give exactly the rows of the broadcast plans small inputs take."""
+"""The plans that large inputs take (shuffled joins, split hot keys, range segments) give
+exactly the rows of the plans that small inputs take."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from keelson.jobs.common import silver_tables
+from keelson.jobs import extracts, gold
 from keelson.plans import gold as G
 from keelson.plans.audits import CHECKS_BY_NAME
+from keelson.sources.schemas import SILVER_DDL
+from keelson.sources.tables import read_bronze_tables
 
 from conftest import AS_OF, LOADED_AT
 
@@ -18,49 +21,77 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.fixture
-def no_auto_broadcast(spark):
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-
-
-def test_star_without_broadcast_matches(spark, data_root, no_auto_broadcast):
-    silver = silver_tables(spark, os.path.join(data_root, "sf0.01"), AS_OF, LOADED_AT)
-    small = G.build_star(silver)
-    large = G.build_star(silver, max_broadcast_rows=0)
-    plan = large["fact_sales"]._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    for name in ("dim_customers", "dim_products", "fact_sales"):
-        assert _rows(large[name]) == _rows(small[name]), name
-
-
-def test_orphans_without_broadcast_match(spark, data_root, no_auto_broadcast):
-    from keelson.operators.joins import anti_join_keys
-    from keelson.sources.tables import read_bronze_tables
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
-    t = read_bronze_tables(spark, os.path.join(data_root, "sf0.01"))
-    expected = CHECKS_BY_NAME["bronze_sales_orphan_customers"].run(t, AS_OF)
-    got = anti_join_keys(t["crm_sales_details"], "sls_cust_id", t["crm_cust_info"], "cst_id",
-                         max_broadcast_rows=0)
-    assert _rows(got) == _rows(expected)
-
-
-def test_upsert_without_broadcast_matches(spark, data_root, no_auto_broadcast, monkeypatch):
-    from keelson.jobs import extracts
-    from keelson.operators import joins
 
+@pytest.fixture
+def settings(spark):
+    """Sets Spark settings for one test."""
+    before = {}
+
+    def set_all(**values):
+        for name, value in values.items():
+            name = "spark.sql." + name.replace("_", ".")
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield set_all
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("job", [
+    lambda s, d: gold.fact_sales(s, d, AS_OF),
+    lambda s, d: gold.customer_join_fanout(s, d, AS_OF),
+    lambda s, d: CHECKS_BY_NAME["bronze_sales_orphan_customers"].run(read_bronze_tables(s, d), AS_OF),
+    lambda s, d: extracts.incremental_sales_merge(s, d, loaded_at=LOADED_AT),
+], ids=["fact", "fanout", "orphans", "merge"])
+def test_shuffled_joins_match_broadcast_joins(spark, data_root, settings, job):
     folder = os.path.join(data_root, "sf0.01")
-    small = _rows(extracts.incremental_sales_merge(spark, folder, loaded_at=LOADED_AT))
-    original = joins.lookup_join
-
-    def shuffled(big, lookup, big_key, small_key, how="left", max_broadcast_rows=0):
-        return original(big, lookup, big_key, small_key, how, 0)
-
-    monkeypatch.setattr("keelson.operators.merge.lookup_join", shuffled)
-    large = _rows(extracts.incremental_sales_merge(spark, folder, loaded_at=LOADED_AT))
-    assert large == small
+    small = _rows(job(spark, folder))
+    settings(autoBroadcastJoinThreshold="-1", adaptive_autoBroadcastJoinThreshold="-1")
+    large = job(spark, folder)
+    assert "BroadcastHashJoin" not in _plan(large)
+    assert _rows(large) == small
+
+
+def test_hot_customer_is_split(spark, settings):
+    """Half of the lines, made up here, belong to one customer."""
+    settings(
+        autoBroadcastJoinThreshold="-1", adaptive_autoBroadcastJoinThreshold="-1",
+        adaptive_skewJoin_skewedPartitionThresholdInBytes="20KB", adaptive_skewJoin_skewedPartitionFactor="1.5",
+        adaptive_advisoryPartitionSizeInBytes="20KB",
+    )
+    values = {"sls_ord_num": "cast(id as string)", "sls_cust_id": "if(id % 2 = 0, 1, id % 100)", "sls_prd_key": "'P'"}
+    fields = [f.split() for f in SILVER_DDL["crm_sales_details"].split(",")]
+    sales = spark.range(0, 50_000, 1, 8).select(
+        *[F.expr(f"cast({values.get(name, 'null')} as {kind})").alias(name) for name, kind in fields]
+    )
+    products = spark.createDataFrame([("P", "Tents", "Road")], "product_number string, category string, product_line string")
+    customers = spark.range(100).select(
+        F.col("id").alias("customer_id"), F.lit("CU").alias("customer_number"), F.lit("Peru").alias("country"))
+    lines = G.sales_with_dimensions(sales, products, customers)
+    assert len(lines.where("country = 'Peru'").select("order_number").collect()) == 50_000
+    lines.collect()
+    assert "skew=true" in _plan(lines)
+
+
+def test_sales_keys_are_reduced_before_the_shuffle(spark, data_root):
+    t = read_bronze_tables(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(CHECKS_BY_NAME["unsold_product_versions"].run(t, AS_OF))
+    # From the bottom up, the sales scan is followed by an aggregate, then by the exchange.
+    above_scan = plan[:plan.index("sls_prd_key:string")].splitlines()[::-1]
+    first = next(line for line in above_scan if "Aggregate" in line or "Exchange" in line)
+    assert "HashAggregate" in first
+
+
+def test_report_without_keys_assigns_none(spark, data_root, monkeypatch):
+    def fail(*args):
+        raise AssertionError("keys were assigned")
+
+    monkeypatch.setattr(G, "assign_surrogate_key", fail)
+    assert gold.revenue_by_country_category(spark, os.path.join(data_root, "sf0.001"), AS_OF).count()
 
 
 def test_products_with_segmented_next_start_match(spark, data_root, monkeypatch):
