@@ -7,11 +7,13 @@ the characters the model is to learn: the assistant's own words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Turn numbers in one dialogue; a longer conversation goes on in further parts.
 PART_TURNS = 64
+#: Messages from which a part is cut further, as when turn numbers start again and again.
+PART_MESSAGES = 256
 
 
 def _render(message: Column) -> Column:
@@ -20,6 +22,28 @@ def _render(message: Column) -> Column:
     return F.concat(F.lit("<|"), message["role"], name, F.lit("|>\n"))
 
 
+def _full_turns(placed: DataFrame, part_messages: int) -> DataFrame:
+    """``conv_id, part, _turn, _before, _shares`` for the turns of parts with more than
+    ``part_messages`` different messages: the piece in which a turn begins, and over how
+    many pieces it goes."""
+    turns = placed.select("conv_id", "part", "_turn", "_hash").distinct().groupBy("conv_id", "part", "_turn").count()
+    # A part has few turn numbers, however many messages.
+    earlier = Window.partitionBy("conv_id", "part").orderBy("_turn").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("conv_id", "part")
+    before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
+    return (
+        turns.select("*", before.alias("_sum"), F.sum("count").over(whole).alias("_all"))
+        .where(F.col("_all") > part_messages)
+        .select(
+            "conv_id",
+            "part",
+            "_turn",
+            F.floor(F.col("_sum") / part_messages).alias("_before"),
+            F.ceil(F.col("count") / part_messages).alias("_shares"),
+        )
+    )
+
+
 def rotate_perspectives(
     conversations: DataFrame,
     id_col: str = "conv_id",
@@ -27,8 +51,9 @@ def rotate_perspectives(
     speaker_col: str = "role",
     text_col: str = "text",
     part_turns: int = PART_TURNS,
+    part_messages: int = PART_MESSAGES,
 ) -> DataFrame:
-    """One row per conversation part and participant: ``conv_id, part, perspective,
+    """One row per conversation part and participant: ``conv_id, part, piece, perspective,
     n_messages, messages, text, learn``.
 
     ``messages`` has ``role, name, content`` in order of turn (then speaker and text);
@@ -38,26 +63,36 @@ def rotate_perspectives(
     perspective of its own.
 
     A conversation is cut into parts by turn number, so one of any length is spread over
-    many tasks, and a participant has a row in the parts in which they speak.  A message
-    delivered several times counts once.  A null speaker is called "unknown", a null text
-    is empty, and a message without a turn number is a part of its own with a null
-    ``part``, as nobody knows where it stood.  Messages without a conversation id form the
-    conversation null.
+    many tasks, and a participant has a row in the parts in which they speak.  A part of
+    more than ``part_messages`` messages goes on in further pieces, in order of turn; only
+    the messages of a single turn that is itself too full are dealt out by hash.  All other
+    parts are the piece 0.  A message delivered several times counts once.  A null speaker
+    is called "unknown" and a null text is empty.  A message without a turn number is a part
+    of its own with a null ``part``, as nobody knows where it stood, and so is a message
+    without a conversation id, as nobody knows what it belonged to.
     """
     turn = F.col(turn_col)
     speaker = F.coalesce(F.col(speaker_col), F.lit("unknown"))
     content = F.coalesce(F.col(text_col), F.lit(""))
     said = F.struct(turn.alias("turn"), speaker.alias("speaker"), content.alias("content"))
+    alone = turn.isNull() | F.col(id_col).isNull()
+    placed = conversations.select(
+        F.col(id_col).alias("conv_id"),
+        F.floor(turn / part_turns).alias("part"),
+        turn.alias("_turn"),
+        F.xxhash64(speaker, content).alias("_hash"),
+        F.when(alone, F.xxhash64(turn, speaker, content)).alias("_alone"),
+        said.alias("_message"),
+    )
+    full = _full_turns(placed.where("_alone is null"), part_messages)
+    piece = F.col("_before") + F.pmod("_hash", F.col("_shares"))
     parts = (
-        conversations.groupBy(
-            F.col(id_col).alias("conv_id"),
-            F.floor(turn / part_turns).alias("part"),
-            F.when(turn.isNull(), F.xxhash64(speaker, content)).alias("_alone"),
-        )
-        .agg(F.array_sort(F.collect_set(said)).alias("_said"))
+        placed.join(full, ["conv_id", "part", "_turn"], "left")
+        .groupBy("conv_id", "part", F.coalesce(piece, F.lit(0)).alias("piece"), "_alone")
+        .agg(F.array_sort(F.collect_set("_message")).alias("_said"))
         .withColumn("_speakers", F.array_except(F.array_distinct("_said.speaker"), F.array(F.lit("system"))))
     )
-    seen = parts.select("conv_id", "part", "_said", F.explode("_speakers").alias("perspective"))
+    seen = parts.select("conv_id", "part", "piece", "_said", F.explode("_speakers").alias("perspective"))
 
     def as_message(m: Column) -> Column:
         own, system = m["speaker"] == F.col("perspective"), m["speaker"] == "system"
@@ -78,6 +113,7 @@ def rotate_perspectives(
     return seen.withColumn("messages", F.transform("_said", as_message)).select(
         "conv_id",
         "part",
+        "piece",
         "perspective",
         F.size("messages").alias("n_messages"),
         "messages",

@@ -135,3 +135,15 @@ def test_perspectives(spark):
     ]
     assert [bob.text[s.start : s.stop] for s in bob.learn] == ["Hello 🙂"]
     assert rotate_perspectives(talks.limit(0)).count() == 0
+
+
+def test_perspectives_of_overfull_parts(spark):
+    # Made-up messages: turn numbers that start again and again, and lost conversation ids.
+    rows = [(1, i % 4, "Ann", f"again {i}") for i in range(400)] + [(1, 9, "Ann", f"at once {i}") for i in range(400)]
+    rows += [(None, 0, "Eve", f"lost {i}") for i in range(50)]
+    talks = spark.createDataFrame(rows + rows[:20], "conv_id long, turn long, role string, text string")
+    got = rotate_perspectives(talks, part_messages=50).collect()
+    assert sorted(m.content for r in got for m in r.messages) == sorted(text for *_, text in rows)
+    assert max(r.n_messages for r in got) <= 150
+    assert [r.n_messages for r in got if r.conv_id is None] == [1] * 50
+    assert len({(r.part, r.piece) for r in got if r.conv_id == 1}) == sum(r.conv_id == 1 for r in got) > 10
