@@ -63,12 +63,14 @@ def rotate_perspectives(
     perspective of its own.
 
     A conversation is cut into parts by turn number, so one of any length is spread over
-    many tasks, and a participant has a row in the parts in which they speak.  A part of
+    many tasks.  Every participant has a row for every part, also where they are silent, and
+    each part begins with the system messages from before it.  So a conversation's system
+    messages should be few: all of them are held with each of its parts.  A part of
     more than ``part_messages`` messages goes on in further pieces, in order of turn; only
     the messages of a single turn that is itself too full are dealt out by hash.  All other
     parts are the piece 0.  A message delivered several times counts once.  A null speaker
     is called "unknown" and a null text is empty.  A message without a turn number is a part
-    of its own with a null ``part``, as nobody knows where it stood, and so is a message
+    of its own with a null ``part``, as nobody knows where it stood or what came before, and so is a message
     without a conversation id, as nobody knows what it belonged to.
     """
     turn = F.col(turn_col)
@@ -90,9 +92,19 @@ def rotate_perspectives(
         placed.join(full, ["conv_id", "part", "_turn"], "left")
         .groupBy("conv_id", "part", F.coalesce(piece, F.lit(0)).alias("piece"), "_alone")
         .agg(F.array_sort(F.collect_set("_message")).alias("_said"))
-        .withColumn("_speakers", F.array_except(F.array_distinct("_said.speaker"), F.array(F.lit("system"))))
     )
-    seen = parts.select("conv_id", "part", "piece", "_said", F.explode("_speakers").alias("perspective"))
+    known = placed.where("conv_id is not null")
+    speakers = known.select("conv_id", F.col("_message.speaker").alias("_speaker")).where("_speaker <> 'system'")
+    scenes = known.where("_message.speaker = 'system'").groupBy("conv_id").agg(F.collect_set("_message").alias("_scene"))
+    before = F.filter("_scene", lambda m: m["turn"] <= F.col("_said")[0]["turn"])
+    seen = (
+        parts.join(scenes, "conv_id", "left")
+        .withColumn("_said", F.coalesce(F.array_sort(F.array_union(before, "_said")), "_said"))
+        .join(speakers.distinct(), "conv_id", "left")
+        # A message without a conversation has only its own speaker.
+        .withColumn("perspective", F.coalesce("_speaker", F.col("_said")[0]["speaker"]))
+        .where("perspective <> 'system'")
+    )
 
     def as_message(m: Column) -> Column:
         own, system = m["speaker"] == F.col("perspective"), m["speaker"] == "system"

@@ -125,15 +125,20 @@ def test_perspectives(spark):
     rows = [  # a made-up talk, with a repeated row, nulls and a late turn
         (1, 0, "system", "Be brief."), (1, 1, "Ann", "Hi"), (1, 2, "Bob", "Hello 🙂"), (1, 2, "Bob", "Hello 🙂"),
         (1, 3, None, None), (1, 70, "Ann", "Bye"), (1, None, "Ann", "When?"), (None, 0, "Eve", "Alone"),
+        (1, 71, "system", "Stop."),
     ]
     talks = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {(r.conv_id, r.part, r.perspective): r for r in rotate_perspectives(talks).collect()}
-    assert set(got) == {(1, 0, "Ann"), (1, 0, "Bob"), (1, 0, "unknown"), (1, 1, "Ann"), (1, None, "Ann"), (None, 0, "Eve")}
+    everyone = {(1, part, name) for part in (0, 1, None) for name in ("Ann", "Bob", "unknown")}
+    assert set(got) == everyone | {(None, 0, "Eve")}
     bob = got[1, 0, "Bob"]
     assert [(m.role, m.name, m.content) for m in bob.messages] == [
         ("system", None, "Be brief."), ("user", "Ann", "Hi"), ("assistant", None, "Hello 🙂"), ("user", "unknown", ""),
     ]
     assert [bob.text[s.start : s.stop] for s in bob.learn] == ["Hello 🙂"]
+    late = got[1, 1, "Bob"]
+    assert [(m.role, m.content) for m in late.messages] == [("system", "Be brief."), ("user", "Bye"), ("system", "Stop.")]
+    assert late.learn == [] and got[1, None, "Bob"].n_messages == 1
     assert rotate_perspectives(talks.limit(0)).count() == 0
 
 
