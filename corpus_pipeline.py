@@ -21,19 +21,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("toxicity") < queries.TOXIC_FROM).select(docs.columns)
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a key of each row, since ids can be missing or repeated."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.  Documents without
-    an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, or any if
+    none has an id."""
+    rows = _with_row_keys(docs)
+    groups = simhash.near_duplicates(rows, id_col="_row", shingle_words=3, max_bits=3).select("_row", "component_id")
+    groups = materialize(groups.join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first["_row"].alias("_kept"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(kept, "component_id").where("_row <> _kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without ten consecutive words of a benchmark item.  Documents without
-    an id stay."""
-    found = phrase_index.search_corpus(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents without ten consecutive words of a benchmark item."""
+    rows = _with_row_keys(docs)
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    found = phrase_index.search_corpus(texts, read_table(spark, sf_dir, "benchmark"), window_words=10)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("_row"))
+    return rows.join(hit, "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

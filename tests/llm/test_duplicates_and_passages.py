@@ -7,6 +7,7 @@ import re
 
 import xxhash
 
+import corpus_pipeline
 from keelson.llm import phrase_index
 from keelson.llm.batches import WORD
 from keelson.llm.components import connected_components
@@ -94,3 +95,16 @@ def test_near_but_not_exact(spark):
     tests = spark.createDataFrame([("t", "alpha beta gamma")], "item_id string, text string")
     rows = {r.doc_id: r for r in phrase_index.search_corpus(docs, tests).collect()}
     assert (rows[1].n_hit, rows[1].near_items, rows[2].near_items) == (0, ["t"], [])
+
+
+def test_rows_are_dropped_whatever_their_ids(spark, tmp_path):
+    copied, other, leaked = (" ".join(f"{w}{i}" for i in range(40)) for w in ("copied", "other", "leaked"))
+    rows = [(5, copied), (5, copied), (3, copied), (3, other), (None, copied), (None, leaked), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {(3, copied), (3, other), (None, leaked), (None, "alone")}
+    assert kept.count() == 4
+    tests = spark.createDataFrame([("t", leaked)], "item_id string, text string")
+    tests.write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, kept, str(tmp_path))
+    assert {tuple(r) for r in clean.collect()} == {(3, copied), (3, other), (None, "alone")}
