@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.session import materialize
+
 #: Vectors that the trees are fitted on.
 SAMPLE_VECTORS = 20_000
 #: Vectors of one leaf compared in one task; larger leaves are split.
@@ -187,7 +189,8 @@ def nearest_vectors(
         rows = df.where(F.col(id_col).isNotNull() & good)
         return rows.select(F.col(id_col).cast("long").alias("id"), vector.cast("array<double>").alias("vector"))
 
-    rows = usable(table)
+    # Repeated rows would take the places of other vectors below.
+    rows = materialize(usable(table).distinct())
     n_vectors = rows.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).toArrow().column("vector").combine_chunks()
     sizes = np.diff(sample.offsets.to_numpy()) if len(sample) else np.ones(1, int)

@@ -68,6 +68,18 @@ def test_nearest_vectors_recall(spark):
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_vectors_take_no_places(spark):
+    vectors = np.random.default_rng(2).normal(size=(60, 8))
+    vectors[:21] = vectors[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows * 3, "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, table.where("vec_id in (0, 40)")).collect()
+    for q in (0, 40):
+        scores = (vectors @ vectors[q]).round(9)
+        best = [i for i in np.lexsort((np.arange(60), -scores)) if i != q][:20]
+        assert {r.vec_id for r in got if r.query_id == q} == set(best)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
