@@ -7,7 +7,7 @@ from its neighbours.
 The network predicts a word's class, of which there are ``CLASSES`` with about the same
 number of occurrences; within a class, words have their corpus frequencies, and words
 outside the vocabulary are spelled letter by letter.  So every word has a probability,
-at a small fixed cost.  Training covers the whole corpus: each task starts from the same
+at a small fixed cost.  Training covers every word of the corpus: each task starts from the same
 parameters and learns from its own documents, and the results are averaged.
 """
 
@@ -31,8 +31,6 @@ CLASSES = 96
 #: Words on each side of a place that the network sees.
 WINDOW = 2
 HIDDEN = 24
-#: Share of the places masked in training.
-MASKED = 0.15
 #: Rounds of training, each over an equal part of the documents.
 ROUNDS = 2
 
@@ -167,7 +165,7 @@ def train(classes: DataFrame, rounds: int = ROUNDS) -> Network:
             for batch in batches:
                 for piece in slices(batch, "classes"):
                     text, places, _ = _joined(piece)
-                    places = rng.permutation(places[rng.random(len(places)) < MASKED])
+                    places = rng.permutation(places)
                     own.learn(text, places, past)
                     seen += len(places)
             if seen:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.chat_perspectives import rotate_perspectives
 from keelson.llm.license_scan import add_licenses
-from keelson.llm.masked_lm import score_documents
+from keelson.llm.masked_lm import Network, score_documents, train
 from keelson.llm.personal_data import add_personal_data, mask_personal_data
 from keelson.llm.toxicity import add_toxicity, fit
 from keelson.llm.vector_forest import nearest_vectors
@@ -45,6 +45,13 @@ def test_language_model_prefers_usual_order(spark, odd_docs, odd_rows, no_docs):
     assert score_documents(no_docs).count() == 0
 
 
+def test_language_model_learns_from_every_word(spark):
+    words = bytes(range(40))  # one word of each of 40 classes
+    learnt = train(spark.createDataFrame([(words,)], "classes binary"))
+    more_likely = learnt.out_bias > Network().out_bias
+    assert more_likely[:40].all() and not more_likely[40:].any()
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(3_000, 16)) * rng.uniform(0.5, 2, (3_000, 1))
