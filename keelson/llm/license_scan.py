@@ -82,11 +82,11 @@ LICENSES = {
 
 _VERSION = r"(?: v(?:ersion)? ?\d+(?: \d+)*| \d \d)?"
 
-#: How a notice may name a license: its own keyword, pattern around {name} or {id}, priority, score.
+#: How a notice may name a license: its own keywords, pattern around {name} or {id}, priority, score.
 FORMS = [
     ("spdx", r"spdx license identifier {id}", 5, 1.0),
-    ("licensed", r"(?:dual |re ?)?licensed under (?:the )?(?:terms of (?:the )?)?{name}" + _VERSION, 4, 0.95),
-    ("distributed", r"(?:re)?distributed under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{name}" + _VERSION, 4, 0.95),
+    ("licensed relicensed", r"(?:dual |re ?)?licensed under (?:the )?(?:terms of (?:the )?)?{name}" + _VERSION, 4, 0.95),
+    ("distributed redistributed", r"(?:re)?distributed under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{name}" + _VERSION, 4, 0.95),
     ("released", r"released under (?:the )?(?:terms of (?:the )?)?{name}" + _VERSION, 4, 0.95),
     ("terms", r"under the terms of (?:the |version \d(?: \d)? of the )?{name}" + _VERSION, 3, 0.9),
     ("", r"{name}" + _VERSION, 2, 0.7),

@@ -137,6 +137,8 @@ def test_license_notices(spark, odd_docs, odd_rows, no_docs):
         assert [(words.index("license") - (2 if p.label == "gpl" else 1), p.label) for p in r.phrases] == [
             (p.word, p.label) for p in r.phrases
         ] and len(r.phrases) == len(phrases)
+    again = [(f"{w} under the MIT license",) for w in ("relicensed", "redistributed")]
+    assert [[n.score for n in r.notices] for r in add_licenses(spark.createDataFrame(again, "text string")).collect()] == [[0.95]] * 2
     assert add_licenses(odd_docs).count() == len(odd_rows) and add_licenses(no_docs).count() == 0
 
 
