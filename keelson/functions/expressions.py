@@ -13,8 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 
@@ -131,21 +129,13 @@ def int_to_date_strict(c: Column | str) -> Column:
     return F.when((c != 0) & (F.length(text) == 8), F.to_date(text, "yyyyMMdd"))
 
 
-def to_int(c: Column) -> Column:
-    """Narrows a long to int; a value outside the int range is an error."""
-    fits = c.isNull() | c.between(INT_MIN, INT_MAX)
-    return F.when(fits, c.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit("beyond the int range: "), c.cast("string"))).cast("int")
-    )
-
-
 def repaired_amount(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
     """q*|p| when the raw amount is NULL, <= 0 or differs from q*|p|; else the amount.
-    Multiplies in 64 bits; a product beyond the int range is an error."""
+    Multiplies in 64 bits; in ANSI mode a product beyond the int range is an error."""
     a, q, p = col(amount), col(qty), col(price)
     expected = q.cast("long") * F.abs(p.cast("long"))
     bad = a.isNull() | (a <= 0) | (a.cast("long") != expected)
-    return F.when(bad, to_int(expected)).otherwise(a)
+    return F.when(bad, expected.cast("int")).otherwise(a)
 
 
 def repaired_price(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
@@ -153,7 +143,7 @@ def repaired_price(amount: Column | str, qty: Column | str, price: Column | str)
     <= 0 (NULL when quantity is 0); else the price."""
     a, q, p = col(amount), col(qty), col(price)
     derived = F.call_function("div", a.cast("long"), F.nullif(q.cast("long"), F.lit(0)))
-    return F.when(p.isNull() | (p <= 0), to_int(derived)).otherwise(p)
+    return F.when(p.isNull() | (p <= 0), derived.cast("int")).otherwise(p)
 
 
 def prefer_source(primary: Column | str, fallback: Column | str, unknown: str = UNKNOWN) -> Column:

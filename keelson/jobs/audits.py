@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,11 @@ def _silver_check(name: str, spark: SparkSession, source_dir: str, as_of=None) -
     return A.CHECKS_BY_NAME[name].run(silver_tables(spark, source_dir, as_of), as_of)
 
 
-def preview_rows(spark: SparkSession, source_dir: str, n: int = 1000, table: str = "crm_sales_details") -> DataFrame:
-    """Any ``n`` rows of a raw table, in no particular order."""
-    return preview(read_bronze(spark, source_dir, table), n)
+def preview_rows(
+    spark: SparkSession, source_dir: str, n: int = 1000, table: str = "crm_sales_details", order_by: Sequence[str] = ()
+) -> DataFrame:
+    """``n`` rows of a raw table: any, or the first by the columns ``order_by``."""
+    return preview(read_bronze(spark, source_dir, table), n, order_by)
 
 
 def bronze_customer_drilldown(spark: SparkSession, source_dir: str, ids=None) -> DataFrame:

@@ -63,9 +63,7 @@ SILVER_SALES = f"""silver_sales AS (
     {_int_date('sls_due_dt')},
     CASE WHEN sls_sales IS NULL OR sls_sales <= 0
            OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
-         THEN CASE WHEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
-                        BETWEEN -2147483648 AND 2147483647
-                   THEN CAST(CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) AS INTEGER) END
+         THEN CAST(CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) AS INTEGER)
          ELSE sls_sales END AS sls_sales,
     sls_quantity,
     CASE WHEN sls_price IS NULL OR sls_price <= 0

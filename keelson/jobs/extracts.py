@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.jobs.common import bronze, run_time, warehouse_store
 from keelson.operators.merge import cleaned_deltas, upsert_sales
-from keelson.plans.deliveries import add_delivery, log_delivery
+from keelson.plans.deliveries import add_delivery, log_delivery, stored_sales
 from keelson.plans.reports import revenue_restatement
 from keelson.plans.silver import clean_sales
 from keelson.sources.extract_lines import accepted_rows, classify_lines, file_counts, rejected_lines
 from keelson.sources.tables import read_table
-from keelson.streaming.sales_stream import current_sales, initialize_target
+from keelson.streaming.sales_stream import initialize_target
 
 LINES_TABLE = "sales_extract_lines"
 
@@ -50,7 +50,7 @@ def incremental_sales_merge(
     store, loaded_at = warehouse_store(spark, warehouse), run_time(loaded_at)
     initialize_target(store, clean_sales(bronze(spark, source_dir, "crm_sales_details"), loaded_at))
     add_delivery(store, read_table(spark, source_dir, LINES_TABLE), f"files-{uuid.uuid4().hex}", loaded_at)
-    return current_sales(store)
+    return stored_sales(store)
 
 
 def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:

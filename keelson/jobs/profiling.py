@@ -14,5 +14,5 @@ def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact rows and estimated distinct values of every bronze column (HyperLogLog++)."""
+    """Exact rows and estimated distinct values of every bronze column (HyperLogLog)."""
     return approx_cardinality(read_bronze_tables(spark, source_dir))

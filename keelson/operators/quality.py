@@ -160,6 +160,9 @@ def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
 
 
-def preview(df: DataFrame, n: int = 1000) -> DataFrame:
-    """Any ``n`` rows (or all, if fewer), in no particular order."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 1000, order_by: Sequence[str] = ()) -> DataFrame:
+    """``n`` rows (or all, if fewer): any, or the first by ``order_by`` ascending, NULLs first.
+    Rows that tie there are taken by their other columns, so the result is repeatable."""
+    if not order_by:
+        return df.limit(n)
+    return sort_rows(df, [*order_by, *(c for c in df.columns if c not in order_by)]).limit(n)

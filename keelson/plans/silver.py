@@ -75,7 +75,12 @@ def clean_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
 def clean_sales(raw: DataFrame, loaded_at: dt.datetime, keep=()) -> DataFrame:
     """Every sales line kept: integer dates parsed, amount and price repaired.  Both
     repairs read the raw columns, so they are computed in one projection.  Columns
-    named in ``keep`` are passed through first."""
+    named in ``keep`` are passed through first.
+
+    An amount or price beyond the int range stops the load.  That relies on ANSI mode,
+    which is Spark's default, so a session without it is refused."""
+    if raw.sparkSession.conf.get("spark.sql.ansi.enabled") != "true":
+        raise ValueError("cleaning sales needs spark.sql.ansi.enabled: amounts could wrap around unnoticed")
     return raw.select(
         *keep,
         "sls_ord_num",

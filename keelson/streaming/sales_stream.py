@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.plans.deliveries import SALES, add_delivery, apply_deltas
+from keelson.plans.deliveries import SALES, add_delivery
 from keelson.sources.store import TableStore
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -47,8 +47,3 @@ def start_stream(
     writer = reader.parquet(landing_dir).writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
-
-
-def current_sales(store: TableStore) -> DataFrame:
-    """Silver sales with every delivered delta applied."""
-    return apply_deltas(store, store.read("silver", SALES))

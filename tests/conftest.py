@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 
@@ -9,9 +8,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-AS_OF = dt.date(2026, 1, 1)
-LOADED_AT = dt.datetime(2026, 1, 2, 3, 4, 5)
-
 
 @pytest.fixture(scope="session")
 def spark():

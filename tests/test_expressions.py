@@ -45,7 +45,7 @@ def test_amount_and_price_repair(spark):
 
 def test_repair_overflow_is_an_error(spark):
     df = spark.createDataFrame([(1, 2**30, 4)], "a int, q int, p int")
-    with pytest.raises(Exception, match="beyond the int range: 4294967296"):
+    with pytest.raises(Exception, match="4294967296"):
         df.select(X.repaired_amount("a", "q", "p")).collect()
 
 

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from keelson.operators.merge import cleaned_deltas, upsert_sales
-from keelson.plans.deliveries import add_delivery, apply_deltas
+from keelson.plans.deliveries import SALES, add_delivery, last_extract, merged_sales, stored_sales
+from keelson.plans.loads import load_silver
 from keelson.plans.silver import clean_sales
 from keelson.sources.extract_lines import (
     HEADER,
@@ -18,7 +19,7 @@ from keelson.sources.extract_lines import (
 )
 from keelson.sources.store import TableStore
 
-from conftest import LOADED_AT
+from run_times import LOADED_AT
 
 F1 = "sales_details_20260701_b000.csv"
 F2 = "sales_details_20260702_b000.csv"
@@ -112,4 +113,50 @@ def test_upsert_is_independent_of_batch_order(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for i, name in enumerate((F2, F1)):
         add_delivery(store, lines.where(F.col("file_name") == name), str(i), LOADED_AT)
-    assert _rows(apply_deltas(store, _silver_start(spark))) == _rows(all_at_once)
+    assert _rows(merged_sales(store, _silver_start(spark), {})[0]) == _rows(all_at_once)
+
+
+def _extract(spark, amount):
+    return {SALES: spark.createDataFrame(
+        [("SO1", "P-1", 7, 20260101, 20260105, 20260110, amount, 1, amount)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, "
+        "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int",
+    )}
+
+
+def _delta(spark, day, amount):
+    line = f"SO1,P-1,7,20260101,20260105,20260110,{amount},1,{amount}"
+    return spark.createDataFrame([(f"sales_details_{day}_b000.csv", 2, line)], "file_name string, line_no bigint, line string")
+
+
+def test_newer_extract_replaces_deltas_and_later_deltas_replace_it(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    amounts = lambda df: [r.sls_sales for r in df.collect()]
+    load = lambda amount, taken_on: load_silver(spark, store, _extract(spark, amount), taken_on, LOADED_AT)
+    load(10, dt.date(2026, 1, 1))
+    add_delivery(store, _delta(spark, "20260115", 20), "january", LOADED_AT)
+    assert amounts(stored_sales(store)) == [20] and amounts(store.read("silver", SALES)) == [10]
+    load(99, dt.date(2026, 3, 1))
+    assert amounts(stored_sales(store)) == amounts(spark.table(f"silver.{SALES}")) == [99]
+    add_delivery(store, _delta(spark, "20260401", 30), "april", LOADED_AT)
+    assert amounts(stored_sales(store)) == [30]
+    # An extract that was taken before the last delta, but loaded after it, does not undo it.
+    load(98, dt.date(2026, 3, 15))
+    assert amounts(spark.table(f"silver.{SALES}")) == [30]
+
+
+def test_merged_deltas_are_not_read_again(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    add_delivery(store, _delta(spark, "20260115", 20), "january", LOADED_AT)
+    load_silver(spark, store, _extract(spark, 10), dt.date(2026, 1, 1), LOADED_AT, extract=last_extract(store))
+    assert "Join" not in stored_sales(store)._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.sls_sales for r in stored_sales(store).collect()] == [20]
+
+
+def test_merging_the_same_files_again_keeps_their_first_stamp(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    lines = _lines(spark)
+    add_delivery(store, lines, "first", LOADED_AT)
+    once = _rows(merged_sales(store, _silver_start(spark), {})[0])
+    add_delivery(store, lines, "again", LOADED_AT + dt.timedelta(days=7))
+    assert _rows(merged_sales(store, _silver_start(spark), {})[0]) == once

@@ -12,7 +12,7 @@ from keelson.jobs import audits, extracts, gold, profiling, silver
 from keelson.jobs.expected_sql import EXPECTED_SQL, render
 
 from compare import call_job, diff, duck, rows_of_duck, rows_of_spark
-from conftest import AS_OF, LOADED_AT
+from run_times import AS_OF, LOADED_AT
 
 JOBS = {
     name: fn

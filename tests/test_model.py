@@ -11,7 +11,7 @@ from keelson.operators.joins import anti_join_keys
 from keelson.operators.model import assign_surrogate_key, latest_per_key
 from keelson.plans.silver import clean_products
 
-from conftest import LOADED_AT
+from run_times import LOADED_AT
 
 
 def test_latest_per_key(spark):

@@ -46,3 +46,27 @@ def test_fact_join_broadcasts_small_dimensions(spark, data_root):
     plan = _plan(gold.fact_sales(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [silver.silver_customers, silver.silver_products, silver.silver_sales, silver.silver_demographics,
+            silver.silver_locations, silver.silver_categories],
+)
+def test_generated_methods_are_small_enough_to_compile(spark, data_root, job):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times longer."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which generates code only while it runs
+    try:
+        plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    assert stages.size() > 0
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
+def test_repeatable_preview(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first = audits.preview_rows(spark, folder, n=5, order_by=["sls_sales", "sls_ord_num"])
+    assert first.collect() == audits.preview_rows(spark, folder, n=50, order_by=["sls_sales", "sls_ord_num"]).collect()[:5]
+    assert audits.preview_rows(spark, folder, n=5).count() == 5

@@ -14,7 +14,7 @@ from keelson.plans.audits import CHECKS_BY_NAME
 from keelson.sources.schemas import SILVER_DDL
 from keelson.sources.tables import read_bronze_tables
 
-from conftest import AS_OF, LOADED_AT
+from run_times import AS_OF, LOADED_AT
 
 
 def _rows(df):
