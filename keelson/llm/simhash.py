@@ -8,7 +8,7 @@ variants brings all close pairs together, and their exact distance decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -142,11 +142,16 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = 3,
+    max_bits: int = 3,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``id_col, fingerprint, component_id`` for every row: documents whose fingerprints
     differ in at most ``max_bits`` bits are linked, and a component is named after the
-    smallest id in it.
+    smallest id in it.  Columns named in ``keep`` are carried along.
 
     Equal fingerprints are one node, so exact copies cost one row each and no pairs.
     Repeated rows stay repeated.  A row with a null id has a fingerprint, and the
@@ -154,7 +159,7 @@ def near_duplicates(
     """
     if max_bits > 7:
         raise ValueError("max_bits may be 7 at most: segments get too short to tell texts apart")
-    prints = materialize(add_fingerprints(docs, text_col, shingle_words, keep=[id_col]))
+    prints = materialize(add_fingerprints(docs, text_col, shingle_words, keep=[id_col, *keep]))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("id")))
     components = connected_components(link_fingerprints(nodes.where("id is not null"), max_bits))
     # Only fingerprints that have links are renamed, by a join over distinct fingerprints.
@@ -162,5 +167,5 @@ def near_duplicates(
         F.col("fingerprint").alias("_print"), F.coalesce("component", "id").alias("component_id")
     )
     return prints.join(named, F.col("fingerprint") == F.col("_print"), "left").select(
-        id_col, "fingerprint", "component_id"
+        id_col, "fingerprint", "component_id", *keep
     )

@@ -5,8 +5,9 @@ query goes through all trees at once: one priority queue holds the branches not
 taken, those whose dividing planes lie farthest on the query's side first, and the
 leaves it reaches first are opened.  The vectors in them are compared exactly.
 
-The trees are fitted on a bounded sample; every vector is then sent to its leaf in each
-tree, and each leaf is compared with the queries that open it in one task.
+The trees are fitted on a bounded sample.  Each tree is cut below its first levels into
+bundles of neighbouring leaves.  Every vector is sent to its bundle in each tree, and every
+query once to each bundle in which it opens leaves, with the list of them.
 """
 
 from __future__ import annotations
@@ -23,9 +24,15 @@ from keelson.session import materialize
 
 #: Vectors that the trees are fitted on.
 SAMPLE_VECTORS = 20_000
-#: Vectors of one leaf compared in one task; larger leaves are split.
-BLOCK_VECTORS = 20_000
+#: Vectors of one bundle held at once; larger bundles are split.
+BLOCK_VECTORS = 50_000
+#: Levels of a tree above its bundles.
+_BUNDLE_DEPTH = 3
+#: Products computed at once.
+_PRODUCTS = 4_000_000
 _TREES = 10
+#: Stands for the leaf of a query; larger than any leaf, so that queries follow the vectors.
+_ASKS = np.iinfo(np.int64).max
 _LEAST_LEAF = 64
 #: Share of all leaves that a query opens.
 _OPENED = 0.13
@@ -108,59 +115,92 @@ def _stacked(lists: pa.ListArray, dim: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, dim)
 
 
+def _top(products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's ``k`` largest products, and of those that may equal them
+    once they are computed exactly; -inf marks vectors that were not compared."""
+    if products.shape[1] <= k:
+        return np.nonzero(products > -np.inf)
+    least = np.partition(products, -k, axis=1)[:, -k, None]
+    least = np.where(least > -np.inf, least - 1e-9 * np.abs(least), least)
+    return np.nonzero((products >= least) & (products > -np.inf))
+
+
+def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best of (query ids, vector ids, scores) for each query, without repeats."""
+    query, ids, scores = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((ids, -scores, query))
+    query, ids, scores = query[order], ids[order], scores[order]
+    again = np.r_[False, (query[1:] == query[:-1]) & (ids[1:] == ids[:-1])]
+    query, ids, scores = query[~again], ids[~again], scores[~again]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], ids[kept], scores[kept]
+
+
+class _Bundle:
+    """The vectors of a bundle, in order of their leaves."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, ...]]):
+        self.ids, self.vectors, leaves = (np.concatenate(x) for x in zip(*parts))
+        self.leaves, starts = np.unique(leaves, return_index=True)
+        self.bounds = np.r_[starts, len(leaves)]
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, opened: list[np.ndarray], k: int):
+        """Compares each query with the vectors of the leaves that it opens."""
+        products = np.full((len(queries), len(self.ids)), -np.inf)
+        asking = np.repeat(np.arange(len(queries)), [len(x) for x in opened])
+        leaf = np.concatenate(opened)
+        order = np.argsort(leaf, kind="stable")
+        cuts = np.searchsorted(leaf[order], np.r_[self.leaves, np.iinfo(np.int64).max])
+        ends = np.searchsorted(leaf[order], self.leaves, side="right")
+        for n, (a, z) in enumerate(zip(cuts, ends)):
+            if a < z:
+                rows, here = asking[order[a:z]], slice(self.bounds[n], self.bounds[n + 1])
+                products[rows, here] = queries[rows] @ self.vectors[here].T
+        products[query_ids[:, None] == self.ids[None, :]] = -np.inf
+        rows, cols = _top(products, k)
+        scores = (queries[rows] * self.vectors[cols]).sum(axis=1)  # the same sum wherever the pair meets
+        return query_ids[rows], self.ids[cols], scores
+
+
 def _compare(dim: int, k: int):
-    """Reads leaves, each with its vectors and then its queries, and yields for each query
-    the ``k`` nearest vectors that the task has seen."""
-
-    def nearest(ids, vectors, query_ids, queries):
-        rough = queries @ vectors.T
-        rough[query_ids[:, None] == ids[None, :]] = -np.inf
-        if len(ids) > k:
-            least = np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k, None]
-            rows, cols = np.nonzero((rough >= least - 1e-9 * np.abs(least)) & (rough > -np.inf))
-        else:
-            rows, cols = np.nonzero(rough > -np.inf)
-        scores = (queries[rows] * vectors[cols]).sum(axis=1)  # the same sum wherever the pair meets
-        return query_ids[rows], ids[cols], scores
-
-    def best(found):
-        query, ids, scores = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((ids, -scores, query))
-        query, ids, scores = query[order], ids[order], scores[order]
-        again = np.r_[False, (query[1:] == query[:-1]) & (ids[1:] == ids[:-1])]
-        query, ids, scores = query[~again], ids[~again], scores[~again]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        return query[place < k], ids[place < k], scores[place < k]
+    """Reads bundles, each with its vectors by leaf and then its queries, and yields for each
+    query the ``k`` nearest vectors that the task has seen."""
+    names = ["query_id", "vec_id", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, ids, vectors, found, size = None, [], [], [], 0
+        now, parts, bundle, found, size = None, [], None, [], 0
         for batch in batches:
-            leaves = batch.column("leaf").to_numpy()
-            asks = batch.column("asks").to_numpy(zero_copy_only=False)
+            bundles, leaves = batch.column("bundle").to_numpy(), batch.column("leaf").to_numpy()
+            asks = leaves == _ASKS
             own, data = batch.column("id").to_numpy(), _stacked(batch.column("vector"), dim).astype(np.float64)
-            cuts = np.flatnonzero((np.diff(leaves) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+            cuts = np.flatnonzero((np.diff(bundles) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
             for a, z in zip([0, *cuts], [*cuts, len(leaves)]):
                 if a == z:
                     continue
-                if leaves[a] != leaf:
-                    leaf, ids, vectors = leaves[a], [], []
+                if bundles[a] != now:
+                    now, parts, bundle = bundles[a], [], None
                 if not asks[a]:
-                    ids.append(own[a:z])
-                    vectors.append(data[a:z])
-                elif ids:
-                    ids, vectors = [np.concatenate(ids)], [np.concatenate(vectors)]
-                    for q in range(a, z, 256):
-                        stop = min(q + 256, z)
-                        found.append(nearest(ids[0], vectors[0], own[q:stop], data[q:stop]))
-                        size += len(found[-1][0])
-                        if size > 2_000_000:
-                            found = [best(found)]
-                            # What cannot be merged any further is passed on.
-                            if (size := len(found[0][0])) > 1_000_000:
-                                yield pa.RecordBatch.from_arrays(list(map(pa.array, found[0])), ["query_id", "vec_id", "score"])
-                                found, size = [], 0
+                    parts.append((own[a:z], data[a:z], leaves[a:z]))
+                    continue
+                if parts:
+                    bundle, parts = _Bundle(parts), []
+                if not bundle:
+                    continue
+                opened = batch.column("opened").slice(a, z - a)
+                step = max(1, _PRODUCTS // len(bundle.ids))
+                for q in range(a, z, step):
+                    stop = min(q + step, z)
+                    lists = [x.values.to_numpy() for x in opened.slice(q - a, stop - q)]
+                    found.append(bundle.nearest(own[q:stop], data[q:stop], lists, k))
+                    size += len(found[-1][0])
+                    if size > 2_000_000:
+                        found = [_best(found, k)]
+                        # What cannot be merged any further is passed on.
+                        if (size := len(found[0][0])) > 1_000_000:
+                            yield pa.RecordBatch.from_arrays(list(map(pa.array, found[0])), names=names)
+                            found, size = [], 0
         if found:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, best(found))), ["query_id", "vec_id", "score"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _best(found, k))), names=names)
 
     return run
 
@@ -201,37 +241,56 @@ def nearest_vectors(
     n_leaves = len(forest.normals) * 2**forest.depth
     opened = max(len(forest.normals), round(_OPENED * n_leaves))
 
-    def route(batches: Iterator[pa.RecordBatch], asks: bool) -> Iterator[pa.RecordBatch]:
+    below = max(0, forest.depth - _BUNDLE_DEPTH)  # levels within a bundle
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Vectors with their leaf in each tree."""
+        for batch in batches:
+            leaves = sent.value.leaves_of(_stacked(batch.column("vector"), dim))
+            leaves = pa.array(list(leaves), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, leaves], names=["id", "vector", "leaves"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Queries, once for each bundle in which they open leaves."""
         for batch in batches:
-            vectors = _stacked(batch.column("vector"), dim)
-            leaves = [sent.value.opened_by(v, opened) for v in vectors] if asks else sent.value.leaves_of(vectors)
+            rows, bundles, lists = [], [], []
+            for row, query in enumerate(_stacked(batch.column("vector"), dim)):
+                leaves = np.sort(sent.value.opened_by(query, opened))
+                first = np.flatnonzero(np.diff(leaves >> below, prepend=-1))
+                rows += [row] * len(first)
+                bundles += (leaves[first] >> below).tolist()
+                lists += np.split(leaves, first[1:])
+            taken = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("vector"), pa.array(list(leaves), pa.list_(pa.int64()))],
-                names=["id", "vector", "leaves"],
+                [*taken.columns, pa.array(bundles, pa.int64()), pa.array(lists, pa.list_(pa.int64()))],
+                names=["id", "vector", "bundle", "opened"],
             )
 
-    def routed(rows: DataFrame, asks: bool) -> DataFrame:
-        rows = rows.where(F.size("vector") == dim)
-        sent_to = rows.mapInArrow(lambda b: route(b, asks), "id long, vector array<double>, leaves array<long>")
-        return sent_to.select("id", "vector", F.explode("leaves").alias("leaf"), F.lit(asks).alias("asks"))
-
     # Of equal vectors, only those with the smallest ids can be among the nearest.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = routed(rows.withColumn("_place", place).where(F.col("_place") <= k + 1).drop("_place"), False)
-    # One number for each leaf of the forest, so bounded by the sample.
-    counts = dict(candidates.groupBy("leaf").count().where(F.col("count") > BLOCK_VECTORS).collect())
+    rows = rows.where(F.size("vector") == dim).withColumn("_place", place).where(F.col("_place") <= k + 1)
+    routed = rows.drop("_place").mapInArrow(route, "id long, vector array<double>, leaves array<long>")
+    candidates = routed.select("id", "vector", F.explode("leaves").alias("leaf")).withColumn("bundle", F.shiftright("leaf", below))
+    # One number for each bundle, of which there are a fixed number.
+    counts = dict(candidates.groupBy("bundle").count().where(F.col("count") > BLOCK_VECTORS).collect())
     blocks = F.lit(1)
     if counts:
-        split = F.create_map(*[F.lit(x).cast("long") for leaf, n in counts.items() for x in (leaf, -(-n // BLOCK_VECTORS))])
-        blocks = F.coalesce(split[F.col("leaf")], F.lit(1))
-    key = lambda block: F.col("leaf") + n_leaves * block
-    candidates = candidates.withColumn("leaf", key(F.pmod(F.xxhash64("id"), blocks)))
-    asked = routed(usable(queries), True).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    asked = asked.withColumn("leaf", key(F.col("_block"))).drop("_block")
+        split = F.create_map(*[F.lit(x).cast("long") for b, n in counts.items() for x in (b, -(-n // BLOCK_VECTORS))])
+        blocks = F.coalesce(split[F.col("bundle")], F.lit(1))
+    part = lambda block: F.col("bundle") + (n_leaves >> below) * block
+    candidates = candidates.withColumn("bundle", part(F.pmod(F.xxhash64("id"), blocks))).withColumn(
+        "opened", F.lit(None).cast("array<long>")
+    )
+    asked = usable(queries).where(F.size("vector") == dim).mapInArrow(
+        ask, "id long, vector array<double>, bundle long, opened array<long>"
+    )
+    if counts:
+        asked = asked.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        asked = asked.withColumn("bundle", part(F.col("_block"))).drop("_block")
     found = (
-        candidates.union(asked)
-        .repartition("leaf")
-        .sortWithinPartitions("leaf", "asks")
+        candidates.unionByName(asked.withColumn("leaf", F.lit(_ASKS)))
+        .repartition("bundle")
+        .sortWithinPartitions("bundle", "leaf")
         .mapInArrow(_compare(dim, k), "query_id long, vec_id long, score double")
     )
     # A query has at most k rows from each task that held one of its leaves.
