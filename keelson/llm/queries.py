@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import (
+    best_fit_packing,
     chat_perspectives,
+    fill_in_middle,
     license_scan,
     masked_lm,
     personal_data,
@@ -33,7 +35,7 @@ from keelson.sources.tables import read_table
 TOXIC_FROM = 0.3
 #: The kinds of personal data that every scan reports.
 BASE_KINDS = ("email", "ip", "card", "phone")
-#: Appended to each document in token files.
+#: Appended to each document in token files and packed sequences.
 END_OF_TEXT = 2
 
 
@@ -154,3 +156,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def document_gap_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was turned into a fill-in-the-middle text, with digests of that text
+    and of the document restored from it."""
+    made = fill_in_middle.add_fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of a document stands in training sequences of 1,024 tokens."""
+    documents = read_table(spark, folder, "documents")
+    vocabulary = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
+    packed = best_fit_packing.pack_documents(documents, vocabulary, END_OF_TEXT, with_ids=False)
+    return packed.withColumnRenamed("crc32", "ids_crc32")
