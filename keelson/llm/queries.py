@@ -24,6 +24,7 @@ from keelson.llm import (
     phrase_index,
     sentence_pieces,
     simhash,
+    token_alignment,
     token_files,
     toxicity,
     vector_forest,
@@ -158,6 +159,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies align in each document."""
+    files = (vocabulary_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_corpus(read_table(spark, folder, "documents"), *files)
+
+
 def document_gap_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How each document was turned into a fill-in-the-middle text, with digests of that text
     and of the document restored from it."""
