@@ -52,6 +52,8 @@ class ByteVocabulary:
         self._any, self._single = (
             Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens={}) for split in (_SPLIT, _SPLIT_SINGLE)
         )
+        #: The ids of a text as a list; special tokens are ordinary text.
+        self.ids = self._any.encode_ordinary
         self.special = [] if special_as_text else [t.content for t in self.library.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> np.ndarray:

@@ -16,10 +16,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -38,28 +38,28 @@ SHARD_BYTES = 16 << 20
 #: Parts remembered by a worker process before it starts afresh, and the longest one in bytes.
 REMEMBERED, _LONGEST = 400_000, 100
 
+_SPACE = "▁"
 _LETTERS = rb"(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++"
 #: A word up to a mark or white space, marks up to white space, a line's end before a word, or
-#: anything up to white space behind an ASCII character.
+#: anything up to a space or a line's end behind an ASCII character.
 _BY_WORDS = (
-    rb"(?s: ?+" + _LETTERS + rb"(?=[\t-\r !,.:;?]|\Z)|[!,.:;?]++(?=[\t-\r ]|\Z)"
-    rb"|\n(?=[!-~])|.+?(?:(?<=[!-~])(?=[\t-\r ])|\Z))"
+    rb"(?s: ?+" + _LETTERS + rb"(?=[\t\n !,.:;?]|\Z)|[!,.:;?]++(?=[\t\n ]|\Z)"
+    rb"|\n(?=[!-~])|.+?(?:(?<=[!-~])(?=[\t\n ])|\Z))"
 )
+#: Pieces with this inside, spaces at their start aside, reach from one part into another.
+_REACHES = rf"[\t\n {_SPACE}]|[A-Za-zÀ-ÖØ-öø-ÿ][!,.:;?]"
 _WHOLE = rb"(?s:.+)"
-_SPACE = "▁"
 
 
-def align(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[slice, slice]]:
-    """The slices of two token lists that stand for the same bytes, as short as possible.  Both
-    lists name the byte at which each token ends, and end at the same one."""
-    index_a, index_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
-    a = b = 0
+def align(ends_a: Sequence[int], ends_b: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """How many tokens of each kind stand before each place where both kinds end.  Both lists
+    name the byte at which each token ends, and end at the same one."""
+    index_a, index_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
     for end in sorted(index_a.keys() & index_b.keys()):
-        yield slice(a, index_a[end]), slice(b, index_b[end])
-        a, b = index_a[end], index_b[end]
+        yield index_a[end], index_b[end]
 
 
-def overlaps(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
+def overlaps(ends_a: Sequence[int], ends_b: Sequence[int]) -> list[tuple[int, int]]:
     """The places of overlapping tokens in the two lists of one group, whose tokens share no end
     but the last."""
     i = j = 0
@@ -91,26 +91,33 @@ class Aligner:
             bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace(_SPACE, " ").encode()
             for p in model.pieces
         ]
+        self.size_of_a = {i: len(x) for i, x in self.a.token_bytes.items()}.__getitem__
+        self.size_of_b = [len(x) for x in self.bytes_of_b].__getitem__
         # The places between parts are certain only if no piece reaches across one.
         pieces = [p.piece.lstrip(_SPACE) for p in model.pieces if p.type == p.NORMAL]
-        reaches = any(re.search(rf"[\s{_SPACE}]|[^\W\d_][!,.:;?]", p) for p in pieces)
+        reaches = any(re.search(_REACHES, p) for p in pieces)
         self.split = re.compile(_WHOLE if reaches else _BY_WORDS).findall
         self.known: dict[bytes, tuple] = {}
         self.long: list[bytes] = []
 
     def align_part(self, part: bytes, b: list[int]) -> tuple:
-        """(tokens of A, tokens of B, groups, linked ids as 64-bit integers, groups as text) of a part; no tokens
-        if the two vocabularies do not both give back its bytes."""
-        a = self.a.encode(part.decode()).tolist()
-        of_a, of_b = [self.a.token_bytes[i] for i in a], [self.bytes_of_b[i] for i in b]
-        if b"".join(of_a) != part or b"".join(of_b) != part:
+        """(tokens of A, tokens of B, groups, linked ids as 64-bit integers, groups as text) of a
+        part; no tokens if B does not give back its bytes, as A always does."""
+        if b"".join(map(self.bytes_of_b.__getitem__, b)) != part:
             return 0, 0, 0, b"", None
-        ends_a, ends_b = (np.cumsum([len(x) for x in tokens]).tolist() for tokens in (of_a, of_b))
-        groups, links = [], []
+        a = self.a.ids(part.decode())
+        ends_a, ends_b = list(accumulate(map(self.size_of_a, a))), list(accumulate(map(self.size_of_b, b)))
+        i = j = 0
+        groups, links = [], array("q")
         for x, y in align(ends_a, ends_b):
-            groups.append(f"{','.join(map(str, a[x]))}|{','.join(map(str, b[y]))}")
-            links += [a[x.start + i] << 32 | b[y.start + j] for i, j in overlaps(ends_a[x], ends_b[y])]
-        return len(a), len(b), len(groups), array("q", links).tobytes(), ";".join(groups)
+            if x == i + 1 and y == j + 1:
+                groups.append(f"{a[i]}|{b[j]}")
+                links.append(a[i] << 32 | b[j])
+            else:
+                groups.append(f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}")
+                links.extend(a[i + m] << 32 | b[j + n] for m, n in overlaps(ends_a[i:x], ends_b[j:y]))
+            i, j = x, y
+        return len(a), len(b), len(groups), links.tobytes(), ";".join(groups)
 
     def parts_of(self, texts_now: list[bytes]) -> list[list[bytes]]:
         """Each text, with a space before it, in parts; ``known`` holds what they align to until

@@ -20,11 +20,8 @@ def vocabularies():
     return [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
-def _tokens(text, byte_file, piece_file):
+def _tokens(text, a, b, spelling):
     """(id, start, end) of all tokens of both vocabularies, or none."""
-    a, b = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
-    a.encode_special_tokens = True
-    spelling = byte_spelling()
     ids_a, ids_b = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
     bytes_a = [bytes(spelling[c] for c in a.id_to_token(i)) for i in ids_a]
     bytes_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode() for i in ids_b]
@@ -37,10 +34,12 @@ def _tokens(text, byte_file, piece_file):
     return out
 
 
-def _expected(rows, *files):
-    linked = {}
+def _expected(rows, byte_file, piece_file):
+    a, b = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
+    a.encode_special_tokens = True
+    libraries, linked = (a, b, byte_spelling()), {}
     for i, (_, text) in enumerate(rows):
-        a, b = _tokens(text or "", *files)
+        a, b = _tokens(text or "", *libraries)
         linked[i] = a, b, [(x[0], y[0]) for x in a for y in b if x[1] < y[2] and y[1] < x[2]]
     count = Counter(pair for _, _, links in linked.values() for pair in links)
     best = {}
@@ -72,5 +71,5 @@ def test_aligned_like_all_byte_ranges(spark, odd_rows, no_docs, vocabularies, mo
 
 def test_groups_and_links():
     a, b = [1, 3, 6, 7], [2, 3, 7]
-    assert [(a[x], b[y]) for x, y in align(a, b)] == [([1, 3], [2, 3]), ([6, 7], [7])]
+    assert list(align(a, b)) == [(2, 2), (4, 3)]
     assert overlaps([1, 3], [2, 3]) == [(0, 0), (1, 0), (1, 1)] and overlaps([6, 7], [7]) == [(0, 0), (1, 0)]
