@@ -34,9 +34,12 @@ from keelson.llm.byte_vocabulary import ByteVocabulary
 from keelson.session import materialize
 
 #: Text bytes of a shard.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 #: Parts remembered by a worker process before it starts afresh, and the longest one in bytes.
-REMEMBERED, _LONGEST = 400_000, 100
+REMEMBERED, _LONGEST = 120_000, 100
+
+#: Numbers of parts are mostly small, and take a fraction of their size when compressed.
+_PACKED = pa.Codec("zstd")
 
 _SPACE = "▁"
 _LETTERS = rb"(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++"
@@ -170,7 +173,7 @@ class _Shard:
             "doc_ids": pa.concat_arrays(self.doc_ids),
             "digests": self.digests,
             "sizes": np.array(self.sizes, "<i4").tobytes(),
-            "parts": np.concatenate(self.parts).astype("<i4").tobytes(),
+            "parts": _PACKED.compress(np.concatenate(self.parts).astype("<i4"), asbytes=True),
             "counts": np.array([x[:3] for x in self.aligned], "<i4").tobytes(),
             "n_links": np.array([len(x) // 8 for x in links], "<i4").tobytes(),
             "links": b"".join(links),
@@ -178,6 +181,10 @@ class _Shard:
         return pa.RecordBatch.from_arrays([pa.array([columns[f.name]], f.type) for f in schema], schema=schema)
 
 
+def _parts(packed: bytes, sizes: np.ndarray) -> np.ndarray:
+    return np.frombuffer(_PACKED.decompress(packed, 4 * int(sizes.sum(dtype=np.int64))), "<i4")
+
+
 def _per_part(values: np.ndarray, n_links: np.ndarray) -> np.ndarray:
     """The sum of each part's values, one for each of its links."""
     ends = n_links.cumsum(dtype=np.int64)
@@ -231,15 +238,16 @@ def align_corpus(
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                parts, n_links, links = (np.frombuffer(row[c], t) for c, t in (("parts", "<i4"), ("n_links", "<i4"), ("links", "<i8")))
+                sizes, n_links, links = (np.frombuffer(row[c], t) for c, t in (("sizes", "<i4"), ("n_links", "<i4"), ("links", "<i8")))
+                parts = _parts(row["parts"], sizes)
                 found, at = np.unique(links, return_inverse=True)
                 times = np.repeat(np.bincount(parts, minlength=len(n_links)), n_links)
                 n = np.bincount(at, times, minlength=len(found)).astype(np.int64)
                 here = np.full(len(found), row["shard"])
                 yield pa.RecordBatch.from_arrays([pa.array(here), pa.array(found), pa.array(n)], names=["shard", "pair", "n"])
 
-    asked = shards.select("shard", "parts", "n_links", "links").mapInArrow(pairs, "shard long, pair long, n long").where("n > 0")
-    asked = materialize(asked)
+    asked = shards.select("shard", "sizes", "parts", "n_links", "links").mapInArrow(pairs, "shard long, pair long, n long")
+    asked = asked.where("n > 0")
     total = asked.groupBy("pair").agg(F.sum("n").alias("total"))
     # One number for each id of B, of which there are as many as its vocabulary has.
     id_b = F.col("pair").bitwiseAND(0xFFFFFFFF)
@@ -266,7 +274,8 @@ def align_corpus(
             total = np.where(there, answers.column("total").to_numpy()[at], 0)
             best = there & answers.column("best").to_numpy()[at]
         per_part = [*counts.T.astype(np.int64), n_links.astype(np.int64), _per_part(best, n_links), _per_part(total, n_links)]
-        parts, sizes = read("parts"), read("sizes")
+        sizes = read("sizes")
+        parts = _parts(row["parts"].as_py(), sizes)
         columns = [pa.array(_per_part(x[parts], sizes)) for x in per_part]
         return pa.Table.from_arrays([row["doc_ids"].values, *columns, row["digests"].values], names=result.names)
 
