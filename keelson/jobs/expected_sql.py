@@ -151,22 +151,23 @@ FACT_SALES = """fact_sales AS (
 STAR = [*SILVER, CUSTOMERS_WITH_ERP, DIM_CUSTOMERS, PRODUCTS_WITH_CATEGORY, DIM_PRODUCTS, FACT_SALES]
 
 
-def _with(ctes, query: str) -> str:
+def combine(ctes, query: str) -> str:
+    """A query over the named subqueries ``ctes``."""
     return "WITH " + ",\n".join(ctes) + "\n" + query
 
 
-SILVER_CUSTOMERS_SQL = _with(SILVER, "SELECT * FROM silver_customers")
-SILVER_PRODUCTS_SQL = _with(SILVER, "SELECT * FROM silver_products")
-SILVER_SALES_SQL = _with(SILVER, "SELECT * FROM silver_sales")
-SILVER_DEMOGRAPHICS_SQL = _with(SILVER, "SELECT * FROM silver_demographics")
-SILVER_LOCATIONS_SQL = _with(SILVER, "SELECT * FROM silver_locations")
-SILVER_CATEGORIES_SQL = _with(SILVER, "SELECT * FROM silver_categories")
+SILVER_CUSTOMERS_SQL = combine(SILVER, "SELECT * FROM silver_customers")
+SILVER_PRODUCTS_SQL = combine(SILVER, "SELECT * FROM silver_products")
+SILVER_SALES_SQL = combine(SILVER, "SELECT * FROM silver_sales")
+SILVER_DEMOGRAPHICS_SQL = combine(SILVER, "SELECT * FROM silver_demographics")
+SILVER_LOCATIONS_SQL = combine(SILVER, "SELECT * FROM silver_locations")
+SILVER_CATEGORIES_SQL = combine(SILVER, "SELECT * FROM silver_categories")
 
-DIM_CUSTOMERS_SQL = _with(STAR, "SELECT * FROM dim_customers")
-DIM_PRODUCTS_SQL = _with(STAR, "SELECT * FROM dim_products")
-FACT_SALES_SQL = _with(STAR, "SELECT * FROM fact_sales")
+DIM_CUSTOMERS_SQL = combine(STAR, "SELECT * FROM dim_customers")
+DIM_PRODUCTS_SQL = combine(STAR, "SELECT * FROM dim_products")
+FACT_SALES_SQL = combine(STAR, "SELECT * FROM fact_sales")
 
-FACT_SALES_UNRESOLVED_KEYS_SQL = _with(STAR, """
+FACT_SALES_UNRESOLVED_KEYS_SQL = combine(STAR, """
 SELECT order_number, product_number, customer_id,
   CASE WHEN np AND nc THEN 'both' WHEN np THEN 'product' ELSE 'customer' END AS missing
 FROM (
@@ -178,10 +179,10 @@ FROM (
   FROM silver_sales s)
 WHERE np OR nc""")
 
-CURRENT_PRODUCTS_PER_CATEGORY_SQL = _with(STAR, """
+CURRENT_PRODUCTS_PER_CATEGORY_SQL = combine(STAR, """
 SELECT category, count(*) AS product_count FROM dim_products GROUP BY category""")
 
-REVENUE_BY_COUNTRY_CATEGORY_SQL = _with(STAR, """
+REVENUE_BY_COUNTRY_CATEGORY_SQL = combine(STAR, """
 SELECT c.country, p.category,
   CAST(sum(f.sales_amount) AS BIGINT) AS revenue,
   CAST(sum(f.quantity) AS BIGINT) AS quantity,
@@ -191,7 +192,7 @@ LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY c.country, p.category""")
 
-MONTHLY_SALES_BY_PRODUCT_LINE_SQL = _with(STAR, """
+MONTHLY_SALES_BY_PRODUCT_LINE_SQL = combine(STAR, """
 SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, p.product_line,
   CAST(sum(f.sales_amount) AS BIGINT) AS revenue,
   CAST(sum(f.quantity) AS BIGINT) AS quantity,
@@ -200,7 +201,7 @@ FROM fact_sales f
 LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY 1, 2""")
 
-TOP_CUSTOMERS_BY_REVENUE_SQL = _with(STAR, """
+TOP_CUSTOMERS_BY_REVENUE_SQL = combine(STAR, """
 SELECT CAST(row_number() OVER (ORDER BY a.revenue DESC, c.customer_id NULLS FIRST, a.customer_key)
          AS INTEGER) AS rank,
   a.customer_key, c.customer_id, c.customer_number, c.country, a.revenue, a.lines
@@ -211,7 +212,7 @@ JOIN dim_customers c ON a.customer_key = c.customer_key
 ORDER BY rank
 LIMIT 100""")
 
-CUSTOMER_ORDER_SUMMARY_SQL = _with(STAR, """
+CUSTOMER_ORDER_SUMMARY_SQL = combine(STAR, """
 SELECT f.customer_key, c.customer_id, c.customer_number,
   min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date,
   count(DISTINCT f.order_number) AS orders, count(*) AS lines,
@@ -226,13 +227,13 @@ WHERE sls_prd_key IS NOT NULL AND NOT EXISTS (
   WHERE upper(rtrim(substr(p.prd_key, 7), ' ')) = upper(rtrim(s.sls_prd_key, ' ')))
 GROUP BY sls_prd_key"""
 
-CUSTOMER_JOIN_FANOUT_SQL = _with(STAR, """
+CUSTOMER_JOIN_FANOUT_SQL = combine(STAR, """
 SELECT cst_id, count(*) AS row_count FROM customers_with_erp GROUP BY cst_id HAVING count(*) > 1""")
 
-PRODUCT_JOIN_FANOUT_SQL = _with(STAR, """
+PRODUCT_JOIN_FANOUT_SQL = combine(STAR, """
 SELECT prd_key, count(*) AS row_count FROM products_with_category GROUP BY prd_key HAVING count(*) > 1""")
 
-GENDER_RECONCILIATION_SQL = _with(SILVER, """
+GENDER_RECONCILIATION_SQL = combine(SILVER, """
 SELECT crm_gender, erp_gender,
   CASE WHEN crm_gender <> 'n/a' THEN crm_gender ELSE coalesce(erp_gender, 'n/a') END AS gender
 FROM (
@@ -241,7 +242,7 @@ FROM (
   LEFT JOIN silver_demographics d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' ')))
 ORDER BY crm_gender NULLS FIRST, erp_gender NULLS FIRST""")
 
-LAYER_ROW_RECONCILIATION_SQL = _with(SILVER, "\nUNION ALL\n".join(
+LAYER_ROW_RECONCILIATION_SQL = combine(SILVER, "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS bronze_rows, "
     f"(SELECT count(*) FROM {s}) AS silver_rows, "
     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM {s}) AS dropped"
@@ -393,7 +394,7 @@ def _suite(checks: dict[str, str], ctes) -> str:
         f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({sql})) AS result_rows"
         for name, sql in checks.items()
     )
-    return _with(ctes, body) if ctes else body
+    return combine(ctes, body) if ctes else body
 
 
 BRONZE_AUDIT_SUITE_SQL = _suite(BRONZE_CHECK_SQL, None)
@@ -459,8 +460,8 @@ ACCEPTED_LINES = """accepted_lines AS (
     CAST(nullif(f[9], '') AS INTEGER) AS sls_price
   FROM classified_lines WHERE reason IS NULL)"""
 
-INGEST_SALES_EXTRACTS_SQL = _with([CLASSIFIED_LINES, ACCEPTED_LINES], "SELECT * FROM accepted_lines")
-SALES_EXTRACT_REJECTS_SQL = _with(
+INGEST_SALES_EXTRACTS_SQL = combine([CLASSIFIED_LINES, ACCEPTED_LINES], "SELECT * FROM accepted_lines")
+SALES_EXTRACT_REJECTS_SQL = combine(
     [CLASSIFIED_LINES], "SELECT file_name, line_no, line, reason FROM classified_lines WHERE reason IS NOT NULL"
 )
 
@@ -468,7 +469,7 @@ _DELTA_SALES = SILVER_SALES.replace("silver_sales AS (", "delta_sales AS (").rep
     "SELECT sls_ord_num,", "SELECT file_name, line_no, sls_ord_num,").replace(
     "FROM crm_sales_details)", "FROM accepted_lines WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL)")
 
-INCREMENTAL_SALES_MERGE_SQL = _with([SILVER_SALES, CLASSIFIED_LINES, ACCEPTED_LINES, _DELTA_SALES], """
+INCREMENTAL_SALES_MERGE_SQL = combine([SILVER_SALES, CLASSIFIED_LINES, ACCEPTED_LINES, _DELTA_SALES], """
 , latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
@@ -513,7 +514,7 @@ EXPECTED_SQL: dict[str, str] = {
     "sales_extract_rejects": SALES_EXTRACT_REJECTS_SQL,
     "incremental_sales_merge": INCREMENTAL_SALES_MERGE_SQL,
     **BRONZE_CHECK_SQL,
-    **{name: _with(SILVER, sql) for name, sql in SILVER_CHECK_SQL.items()},
+    **{name: combine(SILVER, sql) for name, sql in SILVER_CHECK_SQL.items()},
 }
 
 # Queries whose output carries the load timestamp.

@@ -39,7 +39,7 @@ def _dimension_rows(s) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _sales_lines(spark, source_dir, as_of=None) -> DataFrame:
+def sales_lines(spark, source_dir, as_of=None) -> DataFrame:
     """Sales lines with the attributes of their product and customer."""
     s = _silver(spark, source_dir, as_of, None)
     return G.sales_with_dimensions(s["crm_sales_details"], *_dimension_rows(s))
@@ -76,14 +76,14 @@ def revenue_by_country_category(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Revenue, quantity and lines by customer country and product category."""
-    return R.revenue_by_country_category(_sales_lines(spark, source_dir, as_of))
+    return R.revenue_by_country_category(sales_lines(spark, source_dir, as_of))
 
 
 def monthly_sales_by_product_line(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None
 ) -> DataFrame:
     """Monthly revenue, quantity and distinct orders per product line."""
-    return R.monthly_sales_by_product_line(_sales_lines(spark, source_dir, as_of))
+    return R.monthly_sales_by_product_line(sales_lines(spark, source_dir, as_of))
 
 
 def top_customers_by_revenue(
@@ -120,7 +120,7 @@ def customer_order_summary(spark: SparkSession, source_dir: str, as_of: dt.date
 
 def monthly_sales_by_country(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Monthly revenue and distinct customers by customer country."""
-    return R.monthly_sales_by_country(_sales_lines(spark, source_dir, as_of))
+    return R.monthly_sales_by_country(sales_lines(spark, source_dir, as_of))
 
 
 def product_version_sales(spark: SparkSession, source_dir: str) -> DataFrame:

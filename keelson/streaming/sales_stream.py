@@ -11,6 +11,7 @@ each batch read, and storing a batch again changes no result.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,24 +27,34 @@ def initialize_target(store: TableStore, start: DataFrame, run_id: str = "stream
         store.commit("silver", {SALES: store.write("silver", SALES, start, run_id)}, run_id)
 
 
-def start_stream(
+def read_deliveries(
     spark: SparkSession,
     landing_dir: str,
-    store: TableStore,
+    store_batch: Callable[[DataFrame, str], None],
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ):
-    """Starts the stream and returns its ``StreamingQuery``.  With ``available_now``
-    the query processes every file present and stops; otherwise it keeps polling."""
+    """Passes the lines of arriving files, with a name for each micro-batch, to ``store_batch``
+    and returns the ``StreamingQuery``.  With ``available_now`` the query processes every file
+    present and stops; otherwise it keeps polling."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
-    def store_batch(lines: DataFrame, batch_id: int) -> None:
-        add_delivery(store, lines, f"stream-{batch_id:012d}", dt.datetime.now().replace(microsecond=0))
+    def named_batch(lines: DataFrame, batch_id: int) -> None:
+        store_batch(lines, f"stream-{batch_id:012d}")
 
-    writer = reader.parquet(landing_dir).writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(named_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def start_stream(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str, *options, **named):
+    """Starts the stream of sales deltas into ``store``; see :func:`read_deliveries`."""
+
+    def store_batch(lines: DataFrame, batch: str) -> None:
+        add_delivery(store, lines, batch, dt.datetime.now().replace(microsecond=0))
+
+    return read_deliveries(spark, landing_dir, store_batch, checkpoint, *options, **named)
