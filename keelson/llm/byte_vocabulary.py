@@ -36,8 +36,8 @@ class ByteVocabulary:
         from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(tokenizer_file)
-        rules = json.loads(self.library.to_str())
+        library = Tokenizer.from_file(tokenizer_file)
+        rules = json.loads(library.to_str())
         splitter, model = rules["pre_tokenizer"] or {}, rules["model"]
         merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model.get("merges", ())]
         if (
@@ -54,7 +54,8 @@ class ByteVocabulary:
         )
         #: The ids of a text as a list; special tokens are ordinary text.
         self.ids = self._any.encode_ordinary
-        self.special = [] if special_as_text else [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.special = [] if special_as_text else [t.content for t in library.get_added_tokens_decoder().values()]
+        self.library = library if self.special else None  # it takes much memory
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, as unsigned 32-bit integers."""

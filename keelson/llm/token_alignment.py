@@ -38,7 +38,7 @@ SHARD_BYTES = 4 << 20
 #: Parts remembered by a worker process before it starts afresh, and the longest one in bytes.
 REMEMBERED, _LONGEST = 120_000, 100
 
-#: Numbers of parts are mostly small, and take a fraction of their size when compressed.
+#: Numbers of parts and ids are mostly small, and take a fraction of their size when compressed.
 _PACKED = pa.Codec("zstd")
 
 _SPACE = "▁"
@@ -176,13 +176,14 @@ class _Shard:
             "parts": _PACKED.compress(np.concatenate(self.parts).astype("<i4"), asbytes=True),
             "counts": np.array([x[:3] for x in self.aligned], "<i4").tobytes(),
             "n_links": np.array([len(x) // 8 for x in links], "<i4").tobytes(),
-            "links": b"".join(links),
+            "links": _PACKED.compress(b"".join(links), asbytes=True),
         }
         return pa.RecordBatch.from_arrays([pa.array([columns[f.name]], f.type) for f in schema], schema=schema)
 
 
-def _parts(packed: bytes, sizes: np.ndarray) -> np.ndarray:
-    return np.frombuffer(_PACKED.decompress(packed, 4 * int(sizes.sum(dtype=np.int64))), "<i4")
+def _unpacked(packed: bytes, sizes: np.ndarray, kind: str) -> np.ndarray:
+    """Packed numbers of a kind, as many as the sum of ``sizes``."""
+    return np.frombuffer(_PACKED.decompress(packed, np.dtype(kind).itemsize * int(sizes.sum(dtype=np.int64))), kind)
 
 
 def _per_part(values: np.ndarray, n_links: np.ndarray) -> np.ndarray:
@@ -238,8 +239,8 @@ def align_corpus(
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                sizes, n_links, links = (np.frombuffer(row[c], t) for c, t in (("sizes", "<i4"), ("n_links", "<i4"), ("links", "<i8")))
-                parts = _parts(row["parts"], sizes)
+                sizes, n_links = (np.frombuffer(row[c], "<i4") for c in ("sizes", "n_links"))
+                parts, links = _unpacked(row["parts"], sizes, "<i4"), _unpacked(row["links"], n_links, "<i8")
                 found, at = np.unique(links, return_inverse=True)
                 times = np.repeat(np.bincount(parts, minlength=len(n_links)), n_links)
                 n = np.bincount(at, times, minlength=len(found)).astype(np.int64)
@@ -263,8 +264,8 @@ def align_corpus(
 
     def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
         row = {c: shard.column(c)[0] for c in shard.column_names}
-        read = lambda c, t="<i4": np.frombuffer(row[c].as_py(), t)
-        n_links, links, counts = read("n_links"), read("links", "<i8"), read("counts").reshape(-1, 3)
+        sizes, n_links, counts = (np.frombuffer(row[c].as_py(), "<i4") for c in ("sizes", "n_links", "counts"))
+        parts, links = _unpacked(row["parts"].as_py(), sizes, "<i4"), _unpacked(row["links"].as_py(), n_links, "<i8")
         pair = answers.column("pair").to_numpy()
         order = np.argsort(pair)
         total, best = np.zeros(len(links), np.int64), np.zeros(len(links), np.int64)
@@ -273,9 +274,7 @@ def align_corpus(
             there = pair[at] == links  # else a pair that only documents without tokens have
             total = np.where(there, answers.column("total").to_numpy()[at], 0)
             best = there & answers.column("best").to_numpy()[at]
-        per_part = [*counts.T.astype(np.int64), n_links.astype(np.int64), _per_part(best, n_links), _per_part(total, n_links)]
-        sizes = read("sizes")
-        parts = _parts(row["parts"].as_py(), sizes)
+        per_part = [*counts.reshape(-1, 3).T.astype(np.int64), n_links.astype(np.int64), _per_part(best, n_links), _per_part(total, n_links)]
         columns = [pa.array(_per_part(x[parts], sizes)) for x in per_part]
         return pa.Table.from_arrays([row["doc_ids"].values, *columns, row["digests"].values], names=result.names)
 
