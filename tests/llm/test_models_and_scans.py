@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.chat_perspectives import rotate_perspectives
 from keelson.llm.license_scan import add_licenses
-from keelson.llm.masked_lm import Network, score_documents, train
+from keelson.llm.masked_lm import BUCKETS, CODES, Network, digit_shares, score_documents, train
 from keelson.llm.personal_data import add_personal_data, mask_personal_data
 from keelson.llm.toxicity import add_toxicity, fit
 from keelson.llm.vector_forest import nearest_vectors
@@ -46,10 +46,48 @@ def test_language_model_prefers_usual_order(spark, odd_docs, odd_rows, no_docs):
 
 
 def test_language_model_learns_from_every_word(spark):
-    words = bytes(range(40))  # one word of each of 40 classes
-    learnt = train(spark.createDataFrame([(words,)], "classes binary"))
-    more_likely = learnt.out_bias > Network().out_bias
-    assert more_likely[:40].all() and not more_likely[40:].any()
+    codes = np.arange(40, dtype=np.int32) * 26_003  # 40 different words
+    shares = digit_shares(np.ones(CODES))
+    learnt = train(spark.createDataFrame([(codes.tobytes(),)], "codes binary"), shares)
+    text = np.r_[-1, -1, codes, -1, -1].astype(np.int32)
+    places = np.arange(2, 42)
+    assert (learnt.log_p(text, places) > Network(shares).log_p(text, places)).all()
+
+
+def test_language_model_equals_a_plain_loop():
+    rng = np.random.default_rng(1)
+    network = Network(digit_shares(rng.integers(0, 9, CODES)))
+    network.all += rng.normal(0, 0.3, len(network.all)).astype(np.float32)
+    text = np.r_[-1, -1, rng.integers(0, CODES, 30), -1, -1].astype(np.int32)
+    for place in range(2, 32):
+        hidden = network.bias.astype(float)
+        for i, d in enumerate((-2, -1, 1, 2)):
+            c = int(text[place + d])
+            hidden = hidden + network.near[i * (BUCKETS + 1) + (BUCKETS if c < 0 else c % BUCKETS)]
+        log_p, digits = 0.0, f"{text[place]:05x}"
+        for i, digit in enumerate(digits):
+            begun = sum(16**j for j in range(i)) + int(digits[:i] or "0", 16)
+            gate = network.gates[begun % len(network.gates)]
+            weights = np.exp(network.shares[begun] + (np.tanh(hidden) * gate) @ network.out[i])
+            log_p += np.log(weights[int(digit, 16)] / weights.sum())
+        assert np.isclose(network.log_p(text, np.array([place]))[0], log_p, atol=1e-3)
+
+
+def test_language_model_tells_equally_frequent_words_apart(spark):
+    rng = random.Random(9)
+    pairs = [(f"left{i}", f"right{i}") for i in range(40)]
+    text = lambda chosen: " ".join(w for pair in chosen for w in pair)
+    right = [rng.choices(pairs, k=50) for _ in range(1_000)]
+    wrong = [[(a, b) for (a, _), (_, b) in zip(x, x[1:] + x[:1])] for x in right[:20]]  # the same words
+    docs = spark.createDataFrame(list(enumerate(map(text, right + wrong))), "doc_id long, text string")
+    scores = {r.doc_id: r.log_likelihood for r in score_documents(docs).collect()}
+    assert all(scores[i] > scores[1_000 + i] + 20 for i in range(20))
+
+
+def test_language_model_scores_rare_words_alike(spark, odd_docs):
+    docs = odd_docs.where("doc_id is not null")
+    all_held, few_held = ({r.doc_id: r.log_likelihood for r in score_documents(docs, listed=k).collect()} for k in (10**6, 5))
+    assert all(np.isclose(all_held[i], few_held[i], rtol=1e-3, atol=0.05) for i in all_held)
 
 
 def test_nearest_vectors_recall(spark):
