@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from keelson.llm.batches import WORD, add_columns
@@ -94,10 +95,15 @@ FORMS = [
 
 #: Sentences of the licenses themselves: label, keyword, pattern, priority, score.
 SENTENCES = [
+    # Who may do what.
+    ("afl", "academic", r"licensed under the academic free license version \d \d", 6, 1.0),
     ("apache", "apache", r"you may not use this file except in compliance with the license .{0,80}apache org licenses", 6, 1.0),
+    ("apache", "contributor", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license", 6, 1.0),
     ("artistic", "artistic", r"the intent of this document is to state the conditions under which a package may be copied", 6, 1.0),
+    ("beerware", "beer", r"you can buy me a beer in return", 6, 1.0),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted", 6, 1.0),
     ("bsl", "boost", r"boost software license version 1 0 august 17th 2003", 6, 1.0),
+    ("bsl", "obtaining", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation", 6, 1.0),
     ("cc0", "waived", r"has waived all copyright and related or neighboring rights", 6, 0.95),
     ("gpl", "gnu", r"you can redistribute it and or modify it under the terms of the gnu general public license", 6, 1.0),
     ("agpl", "gnu", r"you can redistribute it and or modify it under the terms of the gnu affero general public license", 6, 1.0),
@@ -105,11 +111,39 @@ SENTENCES = [
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 6, 1.0),
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software", 6, 1.0),
     ("mpl", "mozilla", r"this source code form is subject to the terms of the mozilla public license", 6, 1.0),
+    ("ofl", "font", r"permission is hereby granted free of charge to any person obtaining a copy of the font software", 6, 1.0),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 6, 1.0),
+    ("unlicense", "anyone", r"anyone is free to copy modify publish use compile sell or distribute this software", 6, 1.0),
+    ("wtfpl", "want", r"you just do what the fuck you want to", 6, 1.0),
+    ("zlib", "altered", r"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it", 6, 1.0),
+    # On which conditions.
+    ("apache", "recipients", r"you must give any other recipients of the work or derivative works a copy of this license", 5, 0.95),
+    ("apache", "notices", r"you must cause any modified files to carry prominent notices stating that you changed the files", 5, 0.95),
+    ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer", 5, 0.95),
+    ("bsd", "redistributions", r"redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer", 5, 0.95),
+    ("bsd", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission", 5, 0.95),
+    ("bsd", "advertising", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment", 5, 0.95),
+    ("gpl", "gnu", r"you should have received a copy of the gnu general public license along with", 5, 0.95),
+    ("agpl", "gnu", r"you should have received a copy of the gnu affero general public license along with", 5, 0.95),
+    ("lgpl", "gnu", r"you should have received a copy of the gnu (?:lesser|library) general public license along with", 5, 0.95),
+    ("isc", "appear", r"provided that the above copyright notice and this permission notice appear in all copies", 5, 0.9),
+    ("mit", "substantial", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", 5, 0.95),
+    ("mpl", "mpl", r"if a copy of the mpl was not distributed with this file you can obtain one at", 5, 0.95),
+    ("ofl", "font", r"neither the font software nor any of its individual components in original or modified versions may be sold by itself", 5, 0.95),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented", 6, 1.0),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software", 5, 0.95),
+    # Without which warranty.
+    ("apache", "basis", r"distributed under the license is distributed on an as is basis without warranties or conditions of any kind", 4, 0.9),
+    ("bsd", "holders", r"this software is provided by the copyright holders and contributors as is and any express or implied warranties", 4, 0.9),
+    ("gpl", "hope", r"in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu general public license", 4, 0.9),
+    ("isc", "disclaims", r"the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness", 4, 0.9),
+    ("mit", "noninfringement", r"the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement", 4, 0.9),
+    ("zlib", "held", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable", 4, 0.9),
+    # Without a license of its own.
     ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)", 1, 0.6),
+    ("proprietary", "unauthorized", r"unauthorized copying of this file via any medium is strictly prohibited", 3, 0.9),
     ("proprietary", "reserved", r"all rights reserved", 0, 0.3),
     ("public-domain", "domain", r"(?:released into|dedicated to|placed in|is in) the public domain", 3, 0.9),
-    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 6, 1.0),
-    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented", 6, 1.0),
 ]
 
 
@@ -152,9 +186,12 @@ def suppress(findings: list[Finding]) -> list[Finding]:
     """Drops each finding inside another that has a higher priority, or the same one and
     more words; of equal ones the first label in order stays."""
     kept: list[Finding] = []
-    for f in sorted(findings, key=lambda f: (-f.priority, f.start - f.stop, f.start, f.label)):
-        if not any(k.start <= f.start and f.stop <= k.stop for k in kept):
+    # In this order, whatever covers a finding comes before it.
+    reached: dict[int, int] = {}  # by priority, the furthest end so far
+    for f in sorted(findings, key=lambda f: (f.start, -f.stop, -f.priority, f.label)):
+        if not any(p >= f.priority and stop >= f.stop for p, stop in reached.items()):
             kept.append(f)
+        reached[f.priority] = max(f.stop, reached.get(f.priority, 0))
     return sorted(kept)
 
 
@@ -165,11 +202,11 @@ def scan(words: list[bytes], rules: list[Rule], keywords: frozenset[bytes]) -> l
     if not present:
         return []
     text, found = b" ".join(words), []
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
     for rule in present:
-        for m in rule.pattern.finditer(text):
-            start = text.count(b" ", 0, m.start())
-            stop = start + m[0].count(b" ") + 1
-            found.append(Finding(start, stop, rule.label, rule.priority, rule.score))
+        places = np.array([m.span() for m in rule.pattern.finditer(text)], np.int64).reshape(-1, 2)
+        for start, last in np.searchsorted(spaces, places).tolist():
+            found.append(Finding(start, last + 1, rule.label, rule.priority, rule.score))
     return suppress(found)
 
 

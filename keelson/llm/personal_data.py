@@ -52,6 +52,10 @@ _RAISE = 0.2
 #: Words that speak against personal data, such as a version number that looks like an address.
 _AGAINST = "version|release|example|isbn|order no|invoice"
 
+#: Items whose values are added up in one go.
+_GROUP = 256
+#: Code points of a text that are cut from at once.
+_BLOCK = 1024
 _SPANS = "array<struct<kind:string,start:int,stop:int,score:double>>"
 
 
@@ -91,30 +95,52 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _spans_of(kind: str, text: Column, found: Column) -> Column:
-    """The confirmed spans of a kind, given all matches of its pattern."""
-    rule = KINDS[kind]
-    between = F.split(text, rule.pattern, -1)
+def _running(items: str, value, combine) -> Column:
+    """For each item of an array column, the values up to it combined, from 0 on.
 
-    def add(a: Column, p: Column) -> Column:
-        start = a["at"] + F.length(p["before"])
-        stop = start + F.length(p["found"])
+    Spark copies what an aggregate has gathered at every step, so long arrays are walked in
+    groups; otherwise the time would grow with the square of their length.
+    """
+    last = lambda a: F.get(a, F.size(a) - 1)
+    groups = F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(items) / _GROUP).cast("int")),
+        lambda g: F.aggregate(
+            F.slice(items, g * _GROUP + 1, F.lit(_GROUP)),
+            F.array().cast("array<int>"),
+            lambda a, x: F.array_append(a, combine(F.coalesce(last(a), F.lit(0)), value(x))),
+        ),
+    )
+    before = F.aggregate(groups, F.array(F.lit(0)), lambda a, g: F.array_append(a, combine(last(a), last(g))))
+    return F.flatten(
+        F.zip_with(groups, F.slice(before, F.lit(1), F.size(groups)), lambda g, b: F.transform(g, lambda x: combine(x, b)))
+    )
+
+
+def _pairs_of(kind: str, text: Column) -> Column:
+    """All matches of a kind's pattern, each with the text between it and the one before."""
+    found = F.col(f"_found_{kind}")
+    between = F.slice(F.split(text, KINDS[kind].pattern, -1), F.lit(1), F.size(found))
+    return F.when(
+        F.size(found) > 0, F.zip_with(between, found, lambda b, f: F.struct(b.alias("before"), f.alias("found")))
+    )
+
+
+def _spans_of(kind: str) -> Column:
+    """The confirmed spans of a kind."""
+    rule, pairs = KINDS[kind], f"_pairs_{kind}"
+
+    def span(p: Column, stop: Column) -> Column:
         near = F.lower(F.right(p["before"], F.lit(NEARBY)))
         raised = F.lit(rule.score) + F.when(near.rlike(rule.words), _RAISE).otherwise(0.0)
         score = F.least(F.lit(1.0), raised - F.when(near.rlike(_AGAINST), _RAISE).otherwise(0.0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), score.alias("score"))
+        start = stop - F.length(p["found"])
+        found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), score.alias("score"))
         good = _confirmed(kind, p["found"])
-        good = good if rule.always else good & (score >= LEAST_SCORE)
-        return F.struct(
-            stop.alias("at"), F.when(good, F.array_append(a["spans"], span)).otherwise(a["spans"]).alias("spans")
-        )
+        return F.when(good if rule.always else good & (score >= LEAST_SCORE), found)
 
-    pairs = F.zip_with(
-        F.slice(between, F.lit(1), F.size(found)), found, lambda b, f: F.struct(b.alias("before"), f.alias("found"))
-    )
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(pairs, none, add, lambda a: a["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPANS))
+    stops = _running(pairs, lambda p: F.length(p["before"]) + F.length(p["found"]), lambda a, b: a + b)
+    spans = F.array_compact(F.zip_with(pairs, stops, span))
+    return F.when(F.col(pairs).isNotNull(), spans).otherwise(F.array()).cast(_SPANS)
 
 
 def add_personal_data(docs: DataFrame, text_col: str = "text", into: str = "personal_data") -> DataFrame:
@@ -127,31 +153,38 @@ def add_personal_data(docs: DataFrame, text_col: str = "text", into: str = "pers
     text = F.coalesce(F.col(text_col), F.lit(""))
     # The matches come first: most texts have none, and are then not split.
     found = {f"_found_{k}": F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0)) for k, r in KINDS.items()}
-    spans = [_spans_of(k, text, F.col(f"_found_{k}")) for k in KINDS]
-    return docs.withColumns(found).withColumn(into, F.concat(*spans)).drop(*found)
+    pairs = {f"_pairs_{k}": _pairs_of(k, text) for k in KINDS}
+    spans = F.concat(*map(_spans_of, KINDS))
+    return docs.withColumns(found).withColumns(pairs).withColumn(into, spans).drop(*found, *pairs)
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with each span of personal data in the text replaced by its kind, as in
     ``<EMAIL>``.  Of overlapping spans the whole stretch is replaced, by the first one's
     kind.  A null text stays null."""
-    text, spans = F.col(text_col), F.array_sort(
-        F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind")))
-    )
-
-    def add(a: Column, s: Column) -> Column:
-        apart = s["start"] >= a["at"]
-        piece = F.concat(
-            F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")
-        )
-        return F.struct(
-            F.greatest(a["at"], s["stop"]).alias("at"),
-            F.when(apart, F.array_append(a["pieces"], piece)).otherwise(a["pieces"]).alias("pieces"),
+    found = add_personal_data(docs, text_col, "_spans")
+    fields = ("start", "stop", "kind")
+    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(*(s[f].alias(f) for f in fields))))
+    blocks = F.when(F.size("_spans") > 0, F.regexp_extract_all(text_col, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0)))
+    reached = F.when(F.size("_spans") > 0, _running("_spans", lambda s: s["stop"], F.greatest))
+
+    def cut(start: Column, stop: Column) -> Column:
+        # From the blocks it lies in, since a cut from the text counts from its beginning.
+        first, last = (F.floor(x / _BLOCK).cast("int") for x in (start, stop))
+        held = F.when(first == last, F.get("_blocks", first)).otherwise(
+            F.array_join(F.slice("_blocks", first + 1, last - first + 1), "")
         )
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    masked = F.aggregate(
-        spans, none, add, lambda a: F.concat(F.array_join(a["pieces"], ""), F.substring(text, a["at"] + 1, F.length(text)))
+        return F.when(start < stop, F.substring(held, start - first * _BLOCK + 1, stop - start)).otherwise("")
+
+    def piece(s: Column, at: Column) -> Column:
+        return F.when(s["start"] >= at, F.concat(cut(at, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+
+    before = F.concat(F.array(F.lit(0)), F.slice("_reached", F.lit(1), F.size("_reached") - 1))
+    rest = cut(F.array_max("_reached"), F.length(text_col))
+    masked = F.concat(F.array_join(F.zip_with("_spans", before, piece), ""), rest)
+    return (
+        found.withColumn("_spans", ordered)
+        .withColumns({"_blocks": blocks, "_reached": reached})
+        .withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(F.col(text_col)))
+        .drop("_spans", "_blocks", "_reached")
     )
-    found = add_personal_data(docs, text_col, "_spans")
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).drop("_spans")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from keelson.llm.chat_perspectives import rotate_perspectives
-from keelson.llm.license_scan import add_licenses
+from keelson.llm.license_scan import Finding, add_licenses, scan, signature_rules, suppress
 from keelson.llm.masked_lm import BUCKETS, CODES, Network, digit_shares, score_documents, train
 from keelson.llm.personal_data import add_personal_data, mask_personal_data
 from keelson.llm.toxicity import add_toxicity, fit
@@ -157,6 +158,12 @@ def test_personal_data(spark, no_docs):
     assert [s.kind for s in found[2_003]] == ["ssn"] and found[2_004] == []
     masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
     assert masked[-1] is None and masked[2_003] == "ssn <SSN>" and masked[2_000] == texts[2_000]
+    for i, text in enumerate(texts):
+        parts, at = [], 0
+        for start, stop, kind in sorted((s.start, s.stop, s.kind) for s in found[i]):
+            parts += [text[at:start], f"<{kind.upper()}>"] if start >= at else []
+            at = max(at, stop)
+        assert masked[i] == "".join(parts) + text[at:]
     assert add_personal_data(no_docs).count() == 0
 
 
@@ -180,6 +187,43 @@ def test_license_notices(spark, odd_docs, odd_rows, no_docs):
     assert add_licenses(odd_docs).count() == len(odd_rows) and add_licenses(no_docs).count() == 0
 
 
+def test_license_findings_against_all_pairs():
+    rng = random.Random(12)
+    covers = lambda k, f: k.start <= f.start and f.stop <= k.stop
+    rank = lambda f: (-f.priority, f.start - f.stop, f.label)
+    for _ in range(500):
+        found = {Finding(a, a + rng.randint(1, 6), rng.choice("xyz"), rng.randint(0, 3), 1.0) for a in rng.choices(range(12), k=10)}
+        expected = [f for f in found if not any(covers(k, f) and rank(k) < rank(f) for k in found)]
+        assert suppress(list(found)) == sorted(expected)
+
+
+def test_license_places_in_random_word_lists():
+    rng = random.Random(13)
+    words = b"the mit license licensed under apache 2 0 public domain in is all rights reserved".split()
+    rules = signature_rules()
+    keywords = frozenset().union(*(k for r in rules for k in r.keywords))
+    for _ in range(300):
+        text = rng.choices(words, k=rng.randint(1, 40))
+        every = []  # each rule on every text, with words counted by splitting
+        for r in rules:
+            for m in r.pattern.finditer(b" ".join(text)):
+                start = len(b" ".join(text)[: m.start()].split())
+                every.append(Finding(start, start + len(m[0].split()), r.label, r.priority, r.score))
+        assert scan(text, rules, keywords) == suppress(every)
+
+
+def test_texts_with_very_many_matches(spark):
+    # Made-up addresses; each list would take minutes if its time grew with its square.
+    mails = "\ufeff" + "".join(f"é{i} me{i}@example.org, " for i in range(50_000))
+    notices = "Licensed under the MIT License. " * 50_000
+    docs = spark.createDataFrame([(mails,), (notices,)], "text string")
+    started = time.monotonic()
+    masked = mask_personal_data(docs).collect()
+    assert masked[0].text == re.sub(r"me\d+@example.org", "<EMAIL>", mails) and masked[1].text == notices
+    assert [len(r.notices) for r in add_licenses(docs).collect()] == [0, 50_000]
+    assert time.monotonic() - started < 60
+
+
 def test_perspectives(spark):
     rows = [  # a made-up talk, with a repeated row, nulls and a late turn
         (1, 0, "system", "Be brief."), (1, 1, "Ann", "Hi"), (1, 2, "Bob", "Hello 🙂"), (1, 2, "Bob", "Hello 🙂"),
