@@ -100,6 +100,38 @@ FROM days a JOIN days b ON b.day <> a.day AND b.day BETWEEN a.day - 14 AND a.day
 GROUP BY a.day, a.revenue, a.lines
 HAVING abs(a.revenue - median(b.revenue)) > 0.5 * abs(median(b.revenue))""".replace("\n, days", ", days", 1))
 
+CUSTOMER_HISTORY_SQL = """
+WITH cleaned AS (
+  SELECT cst_id AS customer_id, cst_key AS customer_number, trim(cst_firstname, ' ') AS first_name,
+    trim(cst_lastname, ' ') AS last_name,
+    CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS marital_status,
+    CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS gender,
+    cst_create_date AS valid_from
+  FROM crm_cust_info WHERE cst_id IS NOT NULL),
+daily AS (
+  SELECT * FROM cleaned QUALIFY row_number() OVER (
+    PARTITION BY customer_id, valid_from
+    ORDER BY customer_number DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+      marital_status DESC, gender DESC) = 1),
+changes AS (
+  SELECT * FROM daily WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR row(customer_number, first_name, last_name, marital_status, gender) IS DISTINCT FROM
+    lag(row(customer_number, first_name, last_name, marital_status, gender)) OVER w)
+SELECT CAST(customer_id AS BIGINT) AS customer_id, customer_number, first_name, last_name, marital_status, gender, valid_from,
+  CAST(lead(valid_from) OVER w - 1 AS DATE) AS valid_to, row_number() OVER w = count(*) OVER (PARTITION BY customer_id) AS is_current
+FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)"""
+
+PRODUCT_MARGINS_SQL = combine(SILVER, """
+SELECT CAST(p.prd_id AS BIGINT) AS product_id, p.cat_id AS category_id, p.prd_nm AS product_name, p.prd_start_dt AS version_start,
+  count(*) AS lines, CAST(sum(s.sls_quantity) AS BIGINT) AS quantity, CAST(sum(s.sls_sales) AS BIGINT) AS revenue,
+  CAST(sum(CAST(s.sls_quantity AS BIGINT) * p.prd_cost) AS BIGINT) AS total_cost,
+  CAST(sum(s.sls_sales) - sum(CAST(s.sls_quantity AS BIGINT) * p.prd_cost) AS BIGINT) AS margin
+FROM silver_sales s LEFT JOIN silver_products p
+  ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' '))
+  AND s.sls_order_dt BETWEEN p.prd_start_dt AND coalesce(p.prd_end_dt, DATE '9999-12-31')
+WHERE s.sls_sales IS NOT NULL AND s.sls_quantity IS NOT NULL
+GROUP BY p.prd_id, p.cat_id, p.prd_nm, p.prd_start_dt""")
+
 EXPECTED_ANALYSES: dict[str, str] = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "probable_customer_matches": PROBABLE_CUSTOMER_MATCHES_SQL,
@@ -108,4 +140,6 @@ EXPECTED_ANALYSES: dict[str, str] = {
     "sales_subtotals": SALES_SUBTOTALS_SQL,
     "customer_order_streaks": CUSTOMER_ORDER_STREAKS_SQL,
     "unusual_sales_days": UNUSUAL_SALES_DAYS_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
+    "product_margins": PRODUCT_MARGINS_SQL,
 }

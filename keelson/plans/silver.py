@@ -36,17 +36,24 @@ def load_stamp(loaded_at: dt.datetime) -> Column:
     return F.lit(loaded_at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz").alias("dwh_create_date")
 
 
+def customer_attributes() -> list[Column]:
+    """What the CRM says about a customer, cleaned: number, names, marital status, gender."""
+    return [
+        F.col("cst_key"),
+        F.trim("cst_firstname").alias("cst_firstname"),
+        F.trim("cst_lastname").alias("cst_lastname"),
+        decode_code("cst_marital_status", MARITAL_STATUS_CODES).alias("cst_marital_status"),
+        decode_code("cst_gndr", CRM_GENDER_CODES).alias("cst_gndr"),
+    ]
+
+
 def clean_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """One latest record per non-NULL ``cst_id`` (NULL dates rank lowest), names trimmed,
     marital status and gender codes decoded; ``cst_key`` untouched."""
     latest = latest_per_key(raw, "cst_id", "cst_create_date")
     return latest.select(
         "cst_id",
-        "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        decode_code("cst_marital_status", MARITAL_STATUS_CODES).alias("cst_marital_status"),
-        decode_code("cst_gndr", CRM_GENDER_CODES).alias("cst_gndr"),
+        *customer_attributes(),
         "cst_create_date",
         load_stamp(loaded_at),
     )
