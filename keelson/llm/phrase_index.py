@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from keelson.llm.batches import WORD, slices, texts
 from keelson.session import materialize
 
-#: Test texts searched for in one pass; larger sets take more passes over the index.
-TESTS_PER_PASS_BYTES = 32 << 20
+#: Test texts searched for in one pass; larger sets take more passes over the index.  Every word
+#: starts a window, so windows of ten words take about seven times the memory of their text.
+TESTS_PER_PASS_BYTES = 8 << 20
 
 
 class _Numbers(dict):
@@ -90,17 +91,21 @@ def _passes(tests: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple
 
 
 def _windows(tests: list[tuple[str | None, bytes]], n: int):
-    """The distinct windows of ``n`` words as rows of term numbers, -1 beyond a short
-    item's end, with the terms and the items that hold each window."""
-    numbers, items = _Numbers(), {}
-    for item, text in tests:
-        words = [numbers[w] for w in re.findall(WORD, text.lower())]
-        for i in range(max(1, len(words) - n + 1) if words else 0):
-            items.setdefault(tuple(words[i : i + n]), {})[item] = None
-    rows = np.full((len(items), n), -1, np.int32)
-    for row, window in zip(rows, items):
-        row[: len(window)] = window
-    return list(numbers), rows, [list(x) for x in items.values()]
+    """The distinct windows of ``n`` words as rows of term numbers, -1 beyond a short item's
+    end; their terms, joined by spaces; and per window the places in ``tests`` of the items
+    that hold it, one window after the other, with the ends of these lists."""
+    numbers, parts = _Numbers(), [np.empty((0, n), np.int32)]
+    for _, text in tests:
+        found = re.finditer(WORD, text.lower())
+        words = np.fromiter((numbers[w[0]] for w in found), np.int32)
+        if 0 < len(words) < n:
+            words = np.r_[words, np.full(n - len(words), -1, np.int32)]
+        parts.append(np.lib.stride_tricks.sliding_window_view(words, n) if len(words) else parts[0])
+    holder = np.repeat(np.arange(len(tests), dtype=np.int32), [len(p) for p in parts[1:]])
+    rows = np.concatenate(parts)
+    _, first, window = np.unique(rows.view(f"V{4 * n}").ravel(), return_index=True, return_inverse=True)
+    holders = holder[np.argsort(window, kind="stable")]
+    return b" ".join(numbers), rows[first], holders, np.bincount(window, minlength=len(first)).cumsum()
 
 
 def _search(shard: dict, terms: list[bytes], windows: np.ndarray, slop: int):
@@ -110,10 +115,10 @@ def _search(shard: dict, terms: list[bytes], windows: np.ndarray, slop: int):
     ends = np.r_[0, shard["term_ends"]].astype(np.int64)
     at = np.array([where.get(t, -1) for t in terms], np.int64)
     count = np.where(at >= 0, ends[at + 1] - ends[at], 0)
-    used = np.where(windows >= 0, count[windows], np.iinfo(np.int64).max)
-    alive = np.flatnonzero(used.min(axis=1) > 0)
+    alive = np.flatnonzero(((count > 0)[windows] | (windows < 0)).all(axis=1)) if terms else []
+    used = np.where(windows[alive] >= 0, count[windows[alive]], np.iinfo(np.int64).max) if len(alive) else []
     listed = {}
-    for w, rarest_first in zip(alive, np.argsort(used[alive], axis=1, kind="stable")):
+    for w, rarest_first in zip(alive, np.argsort(used, axis=-1, kind="stable")):
         window = windows[w].tolist()
         size = len(window) - window.count(-1)
         rarest_first = rarest_first[:size].tolist()
@@ -171,11 +176,11 @@ def find_passages(
     )
     results = []
     for tests_now in _passes(tests, id_col, text_col):
-        terms, windows, items = _windows(tests_now, window_words)
-        sent = index.sparkSession.sparkContext.broadcast((terms, windows, items))
+        sent = index.sparkSession.sparkContext.broadcast(([item for item, _ in tests_now], *_windows(tests_now, window_words)))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            terms, windows, items = sent.value
+            items, terms, windows, holders, holder_ends = sent.value
+            terms = terms.split()
             for batch in batches:
                 for i in range(batch.num_rows):
                     row = {n: batch.column(n)[i] for n in batch.schema.names}
@@ -189,7 +194,8 @@ def find_passages(
                     for w, size, exact, near in _search(shard, terms, windows, slop):
                         np.add.at(marks, exact, 1)
                         np.add.at(marks, exact + size, -1)
-                        names = dict.fromkeys(x for x in items[w] if x is not None)
+                        held_by = holders[holder_ends[w - 1] if w else 0 : holder_ends[w]]
+                        names = dict.fromkeys(items[i] for i in held_by if items[i] is not None)
                         for places, into in ((exact, exact_items), (near, near_items)):
                             for d in np.unique(np.searchsorted(doc_ends, places, side="right")).tolist():
                                 into[d].update(names)

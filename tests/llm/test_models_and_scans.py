@@ -13,7 +13,7 @@ from keelson.llm.chat_perspectives import rotate_perspectives
 from keelson.llm.license_scan import Finding, add_licenses, scan, signature_rules, suppress
 from keelson.llm.masked_lm import BUCKETS, CODES, Network, digit_shares, score_documents, train
 from keelson.llm.personal_data import add_personal_data, mask_personal_data
-from keelson.llm.toxicity import add_toxicity, fit
+from keelson.llm.toxicity import FactorizationMachine, _Buckets, _terms, add_toxicity, fit, fit_machine
 from keelson.llm.vector_forest import nearest_vectors
 
 
@@ -34,6 +34,39 @@ def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     assert {r.toxicity for r in add_toxicity(docs, nothing).collect()} == {0.5}
 
 
+def test_toxicity_learns_what_only_a_pair_of_words_tells():
+    rng = random.Random(2)
+
+    def draw(n: int) -> tuple[list[bytes], np.ndarray]:  # made up: toxic only in two of four combinations
+        texts, toxic = [], []
+        for _ in range(n):
+            insult, group = rng.random() < 0.5, rng.random() < 0.5
+            words = [f"word{rng.randrange(60)}" for _ in range(6)] + ["fool" if insult else "champ", "tribe" if group else "friend"]
+            texts.append(" ".join(rng.sample(words, len(words))).encode())
+            toxic.append(float(insult == group))
+        return texts, np.array(toxic)
+
+    texts, toxic = draw(2_000)
+    machine = fit_machine(*_terms(texts, _Buckets()), toxic)
+    texts, toxic = draw(500)
+    right = lambda m: np.mean((m.scores(*_terms(texts, _Buckets())) > 0.5) == toxic)
+    single_words = FactorizationMachine(machine.bias, machine.weights, np.zeros_like(machine.factors))
+    assert right(machine) > 0.95 and right(single_words) < 0.65
+
+
+def test_toxicity_equals_the_sum_over_all_pairs():
+    rng = np.random.default_rng(5)
+    machine = FactorizationMachine(0.3, rng.normal(size=50), rng.normal(size=(50, 4)))
+    machine.weights[:5] = 0  # not part of the model
+    texts = [rng.choice(50, n, replace=False) for n in (0, 1, 2, 20)]
+    expected = []
+    for text in texts:
+        known = [t for t in text if t >= 5]
+        pairs = sum(machine.factors[a] @ machine.factors[b] for i, a in enumerate(known) for b in known[:i])
+        expected.append(0.3 + sum(machine.weights[t] for t in known) + pairs)
+    assert np.allclose(machine.margins(np.concatenate(texts), np.array([len(t) for t in texts])), expected)
+
+
 def test_language_model_prefers_usual_order(spark, odd_docs, odd_rows, no_docs):
     rng = random.Random(6)
     usual = [" ".join(["red green blue black"] * 30)] * 300
@@ -255,3 +288,29 @@ def test_perspectives_of_overfull_parts(spark):
     assert max(r.n_messages for r in got) <= 150
     assert [r.n_messages for r in got if r.conv_id is None] == [1] * 50
     assert len({(r.part, r.piece) for r in got if r.conv_id == 1}) == sum(r.conv_id == 1 for r in got) > 10
+
+
+def test_perspectives_equal_a_plain_rendering(spark):
+    rng = random.Random(4)  # made-up conversations
+    rows = [
+        (conv, rng.randrange(200), rng.choice(["Ann", "Bob", "Cy", "system"]), rng.choice(["", "ok", "why 🙂", "two\nlines"]))
+        for conv in range(12) for _ in range(rng.randint(1, 40))
+    ]
+    expected = {}
+    for conv in range(12):
+        said = sorted({r[1:] for r in rows if r[0] == conv})
+        for part in {turn // 64 for turn, *_ in said}:
+            now = [m for m in said if m[0] // 64 == part]
+            for who in {speaker for _, speaker, _ in said} - {"system"}:
+                text, learn = "", []
+                for _, speaker, content in [m for m in said if m[1] == "system" and m[0] // 64 < part] + now:
+                    role = {who: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+                    text += f"<|{role}|>\n"
+                    if speaker == who:
+                        learn.append((len(text), len(text) + len(content)))
+                    text += content + "\n"
+                expected[conv, part, who] = (text, learn)
+    talks = spark.createDataFrame(rows + rows[:9], "conv_id long, turn long, role string, text string")
+    found = rotate_perspectives(talks).collect()
+    assert {(r.conv_id, r.part, r.perspective): (r.text, [tuple(s) for s in r.learn]) for r in found} == expected
+    assert len(found) == len(expected)
