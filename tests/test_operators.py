@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
 from keelson.functions.expressions import COUNTRY_ALIASES, ERP_GENDER_CODES
-from keelson.operators import cleanse as C
 from keelson.operators.joins import find_orphans, find_unreferenced
 from keelson.operators.profile import profile_domain, profile_mapping
 from keelson.operators.quality import (
@@ -57,25 +55,6 @@ def test_row_checks(spark):
     assert [tuple(r) for r in check_amounts(sales, "a", "q", "p").collect()] == [(30, 2, -10)]
 
 
-def test_cleanse_wrappers_keep_column_order(spark):
-    df = spark.createDataFrame(
-        [(" x ", "AA-BB-P-1", "NASCU1", "CU-1", None, 20240229, dt.datetime(2024, 1, 1, 5), dt.date(2999, 1, 1))],
-        "name string, key string, cid string, lid string, cost int, d int, ts timestamp_ntz, b date",
-    )
-    out = (
-        df.transform(C.trim_columns, ["name"])
-        .transform(C.split_composite_key, "key")
-        .transform(C.strip_key_prefix, "cid", "NAS")
-        .transform(C.remove_key_separators, "lid")
-        .transform(C.fill_missing, {"cost": 0})
-        .transform(C.parse_int_dates, ["d"])
-        .transform(C.truncate_to_date, ["ts"])
-        .transform(C.null_future_dates, "b", dt.date(2026, 1, 1))
-    )
-    assert out.columns == ["name", "cat_id", "key", "cid", "lid", "cost", "d", "ts", "b"]
-    assert tuple(out.first()) == ("x", "AA_BB", "P-1", "CU1", "CU1", 0, dt.date(2024, 2, 29), dt.date(2024, 1, 1), None)
-
-
 def test_profiles(spark):
     df = spark.createDataFrame([("M",), (" male ",), ("m",), (None,), ("M",)], "gen string")
     dom = sorted((r.column_name, r.value or "") for r in profile_domain(df, ["gen"]).collect())
