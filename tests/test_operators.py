@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import functions as F
 
 from keelson.functions.expressions import COUNTRY_ALIASES, ERP_GENDER_CODES
