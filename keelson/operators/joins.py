@@ -1,7 +1,8 @@
 """Joins between a table and its lookups, and searches for keys without a partner.
 
 They are plain joins: Spark broadcasts a side below its size limit, and splits hot keys of
-larger joins at run time (``spark.sql.adaptive.skewJoin``).
+larger joins at run time (``spark.sql.adaptive.skewJoin``).  Large lookups are hashed, so that
+a hot key below Spark's limit for a split is not sorted in one task.
 """
 
 from __future__ import annotations
@@ -10,6 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Lookups of more rows are hashed; whether a smaller one is broadcast is left to Spark.
+LARGE_LOOKUP_ROWS = 400_000
+
+
+def join_lookup(lines: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
+    """Every row of ``lines`` with the rows of ``lookup`` that match it, or with NULLs.
+
+    A task holds its part of a large lookup and streams the lines past it.  By default it would
+    sort the lines, and those of one very frequent key would all take memory at once.
+    The lookup's rows are counted first, so it should be cheap to read.
+    """
+    if lookup.count() > LARGE_LOOKUP_ROWS:
+        lookup = lookup.hint("shuffle_hash")
+    return lines.join(lookup, on, "left")
+
+
 def anti_join_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose non-NULL key equals no non-NULL key of ``parent``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.expressions import match_key, prefer_source
+from keelson.operators.joins import join_lookup
 from keelson.operators.model import assign_surrogate_key
 from keelson.session import materialize
 
@@ -118,9 +119,8 @@ def sales_with_dimensions(sales: DataFrame, products: DataFrame, customers: Data
         F.col("customer_id").alias("_dck"),
         *[c for c in ("customer_key", "customer_id", "customer_number", "country") if c in customers.columns],
     )
-    joined = sales.join(prod, match_key("sls_prd_key") == F.col("_dpk"), "left").join(
-        cust, F.col("sls_cust_id") == F.col("_dck"), "left"
-    )
+    joined = join_lookup(sales, prod, match_key("sls_prd_key") == F.col("_dpk"))
+    joined = join_lookup(joined, cust, F.col("sls_cust_id") == F.col("_dck"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
@@ -145,9 +145,8 @@ def unresolved_sales_keys(sales: DataFrame, products: DataFrame, customers: Data
     Matching is against the distinct dimension keys, so nothing multiplies."""
     pk = products.select(match_key("product_number").alias("_dpk")).distinct()
     ck = customers.select(F.col("customer_id").alias("_dck")).distinct()
-    lines = sales.join(pk, match_key("sls_prd_key") == F.col("_dpk"), "left").join(
-        ck, F.col("sls_cust_id") == F.col("_dck"), "left"
-    )
+    lines = join_lookup(sales, pk, match_key("sls_prd_key") == F.col("_dpk"))
+    lines = join_lookup(lines, ck, F.col("sls_cust_id") == F.col("_dck"))
     no_p, no_c = F.col("_dpk").isNull(), F.col("_dck").isNull()
     missing = F.when(no_p & no_c, "both").when(no_p, "product").when(no_c, "customer")
     return lines.where(no_p | no_c).select(

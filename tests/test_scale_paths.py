@@ -79,6 +79,19 @@ def test_hot_customer_is_split(spark, settings):
     assert "skew=true" in _plan(lines)
 
 
+@pytest.mark.parametrize("job", [
+    gold.customer_order_summary, gold.fact_sales, gold.fact_sales_unresolved_keys,
+])
+def test_sales_lines_are_not_sorted_for_large_lookups(spark, data_root, settings, monkeypatch, job):
+    folder = os.path.join(data_root, "sf0.001")
+    small = _rows(job(spark, folder, AS_OF))
+    settings(autoBroadcastJoinThreshold="-1", adaptive_autoBroadcastJoinThreshold="-1")
+    monkeypatch.setattr("keelson.operators.joins.LARGE_LOOKUP_ROWS", 0)
+    large = job(spark, folder, AS_OF)
+    assert "ShuffledHashJoin" in _plan(large) and "SortMergeJoin" not in _plan(large)
+    assert _rows(large) == small
+
+
 def test_sales_keys_are_reduced_before_the_shuffle(spark, data_root):
     t = read_bronze_tables(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(CHECKS_BY_NAME["unsold_product_versions"].run(t, AS_OF))
