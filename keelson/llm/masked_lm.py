@@ -112,9 +112,9 @@ def _parts(flat: np.ndarray) -> list[np.ndarray]:
 def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows`` and the sum of the values at each; values repeat if they are fewer."""
     order = np.argsort(rows, kind="stable")
-    ordered = rows[order]
+    ordered = rows.take(order)
     first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-    return ordered[first], np.add.reduceat(values[order % len(values)], first, axis=0)
+    return ordered.take(first), np.add.reduceat(values.take(order % len(values), axis=0), first, axis=0)
 
 
 class Network:
@@ -135,19 +135,20 @@ class Network:
         around = np.stack([codes[places + d] for d in range(-WINDOW, WINDOW + 1) if d])
         near = np.where(around == _PAD, BUCKETS, around % BUCKETS)
         near = (near + (BUCKETS + 1) * np.arange(2 * WINDOW)[:, None]).astype(np.uint16)
-        hidden = self.near[near[0]] + self.bias
+        hidden = self.near.take(near[0], axis=0) + self.bias
         for rows in near[1:]:
-            hidden += self.near[rows]
+            hidden += self.near.take(rows, axis=0)
         np.tanh(hidden, out=hidden)
         known = _FIRST + (codes[places] >> _SHIFTS >> 4)
         gated = (known % _GATES).astype(np.uint16)
-        gates = self.gates[gated]
-        p = (gates * hidden) @ self.out
+        gates = self.gates.take(gated, axis=0)
+        gated_hidden = gates * hidden
+        p = gated_hidden @ self.out
         np.clip(p, -MOST_EFFECT, MOST_EFFECT, out=p)
-        p += self.shares[known]
+        p += self.shares.take(known, axis=0)
         np.exp(p, out=p)
-        p /= (p @ np.ones(16, np.float32))[..., None]
-        return near, hidden, gated, gates, p
+        p /= p @ np.ones((16, 16), np.float32)
+        return near, hidden, gated, gates, gated_hidden, p
 
     @staticmethod
     def _true(codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,22 +168,27 @@ class Network:
         """Gradient steps on the given places; ``past`` sums the squares of all gradients."""
         past_near, past_bias, past_gates, past_out = _parts(past)
 
-        def step(values: np.ndarray, squares: np.ndarray, slope: np.ndarray, rows=...) -> None:
-            squares[rows] += slope**2
-            values[rows] -= 0.1 * slope / np.sqrt(squares[rows])
+        def step(values: np.ndarray, squares: np.ndarray, slope: np.ndarray) -> None:
+            squares += slope**2
+            values -= 0.1 * slope / np.sqrt(squares)
+
+        def step_at(rows: np.ndarray, values: np.ndarray, squares: np.ndarray, slope: np.ndarray) -> None:
+            some, past = values.take(rows, axis=0), squares.take(rows, axis=0)
+            step(some, past, slope)
+            values[rows], squares[rows] = some, past
 
         for i in range(0, len(places), batch):
             now = places[i : i + batch]
-            near, hidden, gated, gates, p = self._forward(codes, now)
+            near, hidden, gated, gates, gated_hidden, p = self._forward(codes, now)
             p[self._true(codes, now)] -= 1
             p /= len(now)
-            back = p @ self.out.transpose(0, 2, 1)
+            back = p @ self.out.transpose(0, 2, 1).copy()  # the product is faster with ordered rows
             slope = (back * gates).sum(axis=0) * (1 - hidden**2)
-            step(self.out, past_out, (gates * hidden).transpose(0, 2, 1) @ p)
+            step(self.out, past_out, gated_hidden.transpose(0, 2, 1) @ p)
             rows, sums = _sums(gated.ravel(), (back * hidden).reshape(-1, HIDDEN))
-            step(self.gates, past_gates, sums, rows)
+            step_at(rows, self.gates, past_gates, sums)
             rows, sums = _sums(near.ravel(), slope)
-            step(self.near, past_near, sums, rows)
+            step_at(rows, self.near, past_near, sums)
             step(self.bias, past_bias, slope.sum(axis=0))
 
 
@@ -262,7 +268,7 @@ def score_documents(
                 found = words_of(text.lower())
                 code = np.fromiter(map(known.__getitem__, found), np.int64, len(found))
                 others = code < 0
-                rare.append([found[i] for i in np.flatnonzero(others)])
+                rare.append([found[i] for i in np.flatnonzero(others).tolist()])
                 within.append(-float((code[~others] >> 20).sum()) / 4096)
                 codes.append(np.where(others, -1 - code, code % CODES).astype(np.int32).tobytes())
             return [codes, within, rare]
